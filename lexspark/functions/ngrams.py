@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from lexspark.functions.text import _SPLIT, _col
 
 
+def _substrings_of(p: Column, n: int):
+    return lambda i: F.substring(p, i, F.lit(n))
+
+
 def char_wb_ngrams(c: str | Column, min_n: int = 2, max_n: int = 4) -> Column:
     """Array of the character n-grams of a text column (null text gives [])."""
     if not 1 <= min_n <= max_n:
@@ -27,8 +31,7 @@ def char_wb_ngrams(c: str | Column, min_n: int = 2, max_n: int = 4) -> Column:
         per_n = [
             F.when(
                 F.lit(n) <= length,
-                F.transform(F.sequence(F.lit(1), length - F.lit(n - 1)),
-                            lambda i, n=n: F.substring(p, i, F.lit(n))),
+                F.transform(F.sequence(F.lit(1), length - F.lit(n - 1)), _substrings_of(p, n)),
             ).otherwise(F.array().cast("array<string>"))
             for n in range(min_n, max_n + 1)
         ]

@@ -70,3 +70,43 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """
     n = df.count() if n_rows is None else n_rows
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Zips the installed package into the shared folder and registers it with
+    ``addPyFile``, once per SparkContext, as ``--py-files`` would. When the
+    shared folder is not a local path, the package is expected to be
+    installed on the executors already.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    local = base.startswith("file:") or "://" not in base
+    if local:
+        root = os.path.dirname(os.path.abspath(__file__))
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+            for dirpath, _, files in os.walk(root):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(dirpath, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        data = buf.getvalue()
+        folder = os.path.join(base.removeprefix("file:"), "pyfiles")
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"lexspark-{hashlib.sha1(data).hexdigest()[:12]}.zip")
+        if not os.path.exists(path):
+            with open(path, "wb") as fh:
+                fh.write(data)
+        sc.addPyFile(path)
+    _SHIPPED.add(id(sc))

@@ -53,11 +53,11 @@ class TrainingSet:
 def training_set(spark: SparkSession, data_dir: str,
                  keep: tuple[str, ...] = prepare.DEFAULT_CLASSES) -> TrainingSet:
     """Deduplicate, keep the classes, decode and number the training words."""
-    p = pairs(spark, data_dir)
-    words, classes = prepare.preprocess(p, table(spark, data_dir, "lang_names"), keep)
+    p = pairs(spark, data_dir).checkpoint(eager=True)
+    words, _ = prepare.preprocess(p, table(spark, data_dir, "lang_names"), keep)
     words = words.checkpoint(eager=True)
-    classes = classes.checkpoint(eager=True)
-    names = [r["language"] for r in classes.orderBy("label").collect()]
+    names = [r["language"] for r in words.select("language", "label").distinct().orderBy("label").collect()]
+    classes = spark.createDataFrame(list(enumerate(names)), "label int, language string")
     return TrainingSet(pairs=p, words=words, classes=classes, names=names)
 
 

@@ -32,31 +32,32 @@ from lexspark.plans.pipeline import (
     WORD_KEY,
     entries,
     featurize,
+    fit_stand_in,
     pairs,
     scored_training_words,
+    staged_entries,
+    stand_in,
     stand_in_model,
     table,
     training_set,
 )
 from lexspark.session import input_tag, job_dir, run_dir
 from lexspark.sources import model_store, sinks
-from lexspark.sources.lexicon import stage_entries
 
 # ---------------------------------------------------------------- dictionary
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the dump into one nested row per entry and stage it as Parquet.
-
-    The staged table and its counts (entries, corrupt entries) are written
-    under a fresh run folder; the staged rows are returned.
-    """
-    out = run_dir(spark, "lexicon")
-    stats = stage_entries(entries(spark, data_dir), f"{out}/entries")
-    spark.createDataFrame([(stats["n_entries"], stats["n_corrupt"])],
-                          "n_entries long, n_corrupt long").write.parquet(f"{out}/counts")
-    return spark.read.parquet(f"{out}/entries").select(
-        "src_file", "entry_line", "ent_seq", "kebs", "rebs", "senses", "corrupt")
+    """Parse the dump into one nested row per entry and stage it as Parquet
+    for the later dictionary jobs (once per input). The counts of entries and
+    corrupt entries are written under a fresh run folder; the staged rows are
+    returned."""
+    path = staged_entries(spark, data_dir)
+    staged = spark.read.parquet(path)
+    counts = staged.agg(F.count(F.lit(1)).alias("n_entries"),
+                        F.sum(F.col("corrupt").cast("long")).alias("n_corrupt"))
+    counts.write.parquet(f"{run_dir(spark, 'lexicon')}/counts")
+    return staged.select("src_file", "entry_line", "ent_seq", "kebs", "rebs", "senses", "corrupt")
 
 
 def lexicon_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,12 +222,12 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stand_in_model(spark, data_dir)[1].coef_table()
+    return stand_in(spark, data_dir).coef_table()
 
 
 def _stand_in_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    fz, model = stand_in_model(spark, data_dir)
-    return metrics.prediction_table(scored_training_words(fz, model), model.names), model.names
+    ts, model = stand_in_model(spark, data_dir)
+    return metrics.prediction_table(scored_training_words(ts.words, model), model.names), model.names
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,9 +249,9 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_predictions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` test predictions in the split's seeded shuffle order,
     scored by the stand-in model."""
-    fz, model = stand_in_model(spark, data_dir)
-    sp = split.stratified_split(fz.data.words, "label", WORD_KEY, 0.2, 42).where(F.col("split") == "test")
-    scored = scored_training_words(fz, model).join(sp.select(*WORD_KEY), WORD_KEY, "left_semi")
+    ts, model = stand_in_model(spark, data_dir)
+    sp = split.stratified_split(ts.words, "label", WORD_KEY, 0.2, 42).where(F.col("split") == "test")
+    scored = scored_training_words(ts.words, model).join(sp.select(*WORD_KEY), WORD_KEY, "left_semi")
     pred = metrics.prediction_table(scored, model.names).withColumn(
         "shuffle_key", split.split_hash(WORD_KEY, 42))
     return metrics.sample_predictions(pred, n).select(
@@ -285,7 +286,7 @@ def fit_svm(fz, train_side: DataFrame, C: float = 1.0, max_iter: int = 2000, tol
     weights_tbl = split.class_weights(train_side)
     cw = {r["label"]: float(r["weight"]) for r in weights_tbl.collect()}
     train_w = fz.weights.join(train_side.where(F.col("split") == "train").select(*WORD_KEY), WORD_KEY, "left_semi")
-    rows = sparse_rows(train_w, fz.vocab, WORD_KEY, "label")
+    rows = sparse_rows(train_w, fz.vocab, WORD_KEY, "label").checkpoint(eager=True)
     blocks = pack_features(rows)
     try:
         res = train_squared_hinge(blocks, len(fz.data.names), fz.vocab_rows, cw, C, max_iter, tol)
@@ -372,7 +373,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the stand-in model and save it; returns each part's row count."""
     out = run_dir(spark, "model")
-    _, model = stand_in_model(spark, data_dir)
+    model = fit_stand_in(training_set(spark, data_dir))
     counts = model_store.save_model(model, out)
     return spark.createDataFrame(sorted(counts.items()), "part string, n_rows long")
 
@@ -381,7 +382,7 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stand-in model, restore it, and return the restored
     coefficients (loading fails naming any missing part)."""
     out = run_dir(spark, "model")
-    _, model = stand_in_model(spark, data_dir)
+    model = fit_stand_in(training_set(spark, data_dir))
     model_store.save_model(model, out)
     return model_store.load_model(spark, out).coef_table()
 
@@ -407,13 +408,13 @@ def _scores_long(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def decision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = stand_in_model(spark, data_dir)
+    model = stand_in(spark, data_dir)
     words = service.valid_stored_words(table(spark, data_dir, "word_requests"))
     return _scores_long(service.word_scores(model, words), "scores", "score")
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = stand_in_model(spark, data_dir)
+    model = stand_in(spark, data_dir)
     words = service.valid_stored_words(table(spark, data_dir, "word_requests"))
     s = service.word_scores(model, words)
     lab = best_label(F.col("scores"))
@@ -421,14 +422,14 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def softmax_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = stand_in_model(spark, data_dir)
+    model = stand_in(spark, data_dir)
     words = service.valid_clean_words(table(spark, data_dir, "word_requests"))
     s = service.with_confidence(service.word_scores(model, words))
     return _scores_long(s, "confidence", "confidence")
 
 
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = stand_in_model(spark, data_dir)
+    model = stand_in(spark, data_dir)
     styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
     words = service.valid_clean_words(table(spark, data_dir, "word_requests"))
     return service.ranked(model, service.word_scores(model, words), styles)
@@ -445,13 +446,13 @@ def attach_class_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = stand_in_model(spark, data_dir)
+    model = stand_in(spark, data_dir)
     return service.predict_words(model, table(spark, data_dir, "word_requests"))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, predict and rank every word request with one loaded model."""
-    _, model = stand_in_model(spark, data_dir)
+    model = stand_in(spark, data_dir)
     styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
     return service.score_requests(model, table(spark, data_dir, "word_requests"), styles)
 
@@ -461,7 +462,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     the sink's content."""
     from lexspark.streaming.scoring import read_sink, run_scoring_stream
 
-    _, model = stand_in_model(spark, data_dir)
+    model = stand_in(spark, data_dir)
     styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
     out = run_dir(spark, "stream")
     schema = table(spark, data_dir, "word_requests").schema

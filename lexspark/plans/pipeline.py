@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lexspark.operators import dictionary, prepare
 from lexspark.operators.features import NgramSpec, fit_vocabulary, term_counts, tfidf
 from lexspark.operators.model import LinearModel, centroid_model
-from lexspark.sources.lexicon import load_lines, read_dictionary
+from lexspark.session import fingerprint, job_dir, path_exists, publish
+from lexspark.sources.lexicon import load_lines, read_dictionary, staged_entries_path
 
 WORD_KEY = ["word", "code"]
 
@@ -25,9 +26,25 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def lines_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/lexicon_lines.parquet"
+
+
+def staged_entries(spark: SparkSession, data_dir: str) -> str:
+    """Parse the dump once and stage it as Parquet under the shared folder;
+    later dictionary jobs read the staged table. Keyed by a fingerprint of
+    the input files, so a changed dump is staged anew. Returns its path."""
+    path = staged_entries_path(spark, fingerprint(spark, lines_path(data_dir)))
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        parsed = read_dictionary(load_lines(spark, data_dir))
+        publish(spark, lambda tmp: parsed.write.parquet(tmp), path)
+    return path
+
+
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All parsed dictionary entries (well-formed and corrupt)."""
-    return read_dictionary(load_lines(spark, data_dir))
+    """All parsed dictionary entries (well-formed and corrupt), from the
+    staged table."""
+    return spark.read.parquet(staged_entries(spark, data_dir))
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +99,35 @@ def featurize(ts: TrainingSet, spec: NgramSpec = NgramSpec()) -> Featurized:
     return Featurized(ts, vocab, n_docs, vocab_rows, weights, spec)
 
 
-def stand_in_model(spark: SparkSession, data_dir: str) -> tuple[Featurized, LinearModel]:
-    """The nearest-centroid model fitted on all training words."""
-    fz = featurize(training_set(spark, data_dir))
-    model = centroid_model(fz.weights, fz.data.words, fz.vocab, fz.data.classes, fz.n_docs,
-                           fz.vocab_rows, fz.spec)
-    return fz, model
+def fit_stand_in(ts: TrainingSet, spec: NgramSpec = NgramSpec()) -> LinearModel:
+    """Fit the nearest-centroid model on all training words."""
+    fz = featurize(ts, spec)
+    return centroid_model(fz.weights, fz.data.words, fz.vocab, fz.data.classes, fz.n_docs,
+                          fz.vocab_rows, fz.spec)
+
+
+def stand_in(spark: SparkSession, data_dir: str) -> LinearModel:
+    """The nearest-centroid model fitted on all training words. It is fitted
+    once per input and saved under the shared folder; later jobs load the
+    saved model."""
+    from lexspark.sources import model_store
+
+    tag = fingerprint(spark, lines_path(data_dir), f"{data_dir.rstrip('/')}/lang_names.parquet")
+    path = job_dir(spark, "models", f"centroid-{tag}")
+    if not path_exists(spark, f"{path}/params/_SUCCESS"):
+        model = fit_stand_in(training_set(spark, data_dir))
+        publish(spark, lambda tmp: model_store.save_model(model, tmp), path)
+    return model_store.load_model(spark, path)
+
+
+def stand_in_model(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, LinearModel]:
+    """The training words together with the stand-in model."""
+    return training_set(spark, data_dir), stand_in(spark, data_dir)
 
 
-def scored_training_words(fz: Featurized, model: LinearModel) -> DataFrame:
+def scored_training_words(words: DataFrame, model: LinearModel) -> DataFrame:
     """Training words with ``scores`` and ``pred`` under ``model``."""
     from lexspark.operators.model import best_label, decision_scores
 
-    s = decision_scores(model, fz.data.words, WORD_KEY, "word")
-    return fz.data.words.join(s, WORD_KEY, "left").withColumn("pred", best_label(F.col("scores")))
+    s = decision_scores(model, words, WORD_KEY, "word")
+    return words.join(s, WORD_KEY, "left").withColumn("pred", best_label(F.col("scores")))

@@ -110,3 +110,44 @@ def ship_package(spark: SparkSession) -> None:
                 fh.write(data)
         sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Stable tag of the current content of input files: their names, sizes
+    and modification times. A changed input gets a new tag."""
+    parts = []
+    for path in paths:
+        fs, p = _hadoop_path(spark, path)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
+def publish(spark: SparkSession, write, path: str) -> bool:
+    """Write a table once: ``write(tmp)`` fills a private folder, which is then
+    renamed to ``path``. Returns False when another run published first (its
+    copy is kept and ours is removed; we made it in this run)."""
+    tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
+    write(tmp)
+    fs, src = _hadoop_path(spark, tmp)
+    _, dst = _hadoop_path(spark, path)
+    parent = dst.getParent()
+    if parent is not None:
+        fs.mkdirs(parent)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
+        return False
+    return True

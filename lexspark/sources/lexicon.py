@@ -58,7 +58,7 @@ ENTRY_SCHEMA = (
 )
 
 
-def assign_entries(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
+def assign_entries(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
     """Tag each line inside an ``<entry>`` element with ``entry_line``, the
     line number of the element's opening line; other lines are dropped.
 
@@ -93,7 +93,7 @@ def assign_entries(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
             .select("src_file", start.alias("entry_line"), "line_no", "line"))
 
 
-def entry_texts(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
+def entry_texts(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
     """One row per entry: ``src_file, entry_line, n_lines, raw`` where raw is
     the entry's lines joined with LF, from its opening to its closing line."""
     tagged = assign_entries(lines, bucket_lines)
@@ -147,7 +147,7 @@ def parse_entries(texts: DataFrame) -> DataFrame:
         F.when(corrupt, F.col("raw")).alias("raw"))
 
 
-def read_dictionary(lines: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
+def read_dictionary(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
     """All entries of a dump, well-formed and corrupt, as nested rows."""
     return parse_entries(entry_texts(lines, bucket_lines))
 

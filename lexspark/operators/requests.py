@@ -18,9 +18,14 @@ WRONG_SCRIPT = "script"
 INVALID_MARKER = "(invalid — not pure katakana)"
 
 
-def dedup_requests(requests: DataFrame, key: str) -> DataFrame:
-    """One row per request key (rows equal in the key are copies)."""
-    return requests.dropDuplicates([key])
+def dedup_requests(requests: DataFrame, key: str, cols: list[str] | None = None) -> DataFrame:
+    """One row per request key, with ``cols`` (all columns by default).
+
+    Rows equal in the key are copies, so a distinct over the columns is exact;
+    it runs as a hash aggregate with a map-side partial step.
+    """
+    cols = [c for c in (cols if cols is not None else requests.columns) if c != key]
+    return requests.select(key, *cols).distinct()
 
 
 def filter_script(requests: DataFrame, col: str = "word", char_class: str = KATAKANA_RANGE) -> DataFrame:
@@ -41,12 +46,12 @@ def validate(requests: DataFrame, key: str, col: str, char_class: str | None = K
     error = F.when(clean.isNull() | (clean == ""), F.lit(EMPTY))
     if char_class is not None:
         error = error.when(~is_script(clean, char_class), F.lit(WRONG_SCRIPT))
-    return dedup_requests(requests, key).select(key, clean.alias("clean"), error.alias("error"))
+    return dedup_requests(requests, key, [col]).select(key, clean.alias("clean"), error.alias("error"))
 
 
 def split_lines(requests: DataFrame, key: str = "request_id", col: str = "word") -> DataFrame:
     """``key, pos, token``: each line split on runs of white space."""
-    return (dedup_requests(requests, key)
+    return (dedup_requests(requests, key, [col])
             .select(key, F.posexplode(split_ws(F.coalesce(F.col(col), F.lit("")))).alias("p", "token"))
             .select(key, (F.col("p") + 1).cast("int").alias("pos"), "token"))
 
@@ -54,9 +59,8 @@ def split_lines(requests: DataFrame, key: str = "request_id", col: str = "word")
 def landed(requests: DataFrame, key: str) -> DataFrame:
     """One row per key with its columns unchanged and ``n_deliveries``."""
     cols = [c for c in requests.columns if c != key]
-    agg = requests.groupBy(key).agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in cols],
-        F.count(F.lit(1)).cast("int").alias("n_deliveries"))
+    # Copies are equal in every column, so grouping by all of them is exact.
+    agg = requests.groupBy(key, *cols).agg(F.count(F.lit(1)).cast("int").alias("n_deliveries"))
     return agg.select(key, *cols, "n_deliveries")
 
 

@@ -159,7 +159,7 @@ def export_catalog(spark: SparkSession, data_dir: str, min_words: int = 1) -> Da
     ``top_languages``. Returns the nested catalog, one row per kept code.
     """
     out = run_dir(spark, "catalog")
-    ent = entries(spark, data_dir).checkpoint(eager=True)
+    ent = entries(spark, data_dir)
     meta = table(spark, data_dir, "lang_countries")
     dictionary.quarantine(ent).write.parquet(f"{out}/quarantine")
     rows = cat.filter_min_words(cat.dedup_first_meaning(dictionary.expand_forms(ent)), min_words)

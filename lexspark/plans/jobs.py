@@ -41,7 +41,7 @@ from lexspark.plans.pipeline import (
     table,
     training_set,
 )
-from lexspark.session import input_tag, job_dir, run_dir
+from lexspark.session import input_tag, is_directory, job_dir, run_dir
 from lexspark.sources import model_store, sinks
 
 # ---------------------------------------------------------------- dictionary
@@ -339,19 +339,25 @@ def top_features(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFra
                          F.col("rank").cast("int").alias("rank"), "ngram", "coef")
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str, fit_on: str = "all") -> DataFrame:
     """The whole training run.
 
-    Extract and clean the words, fit features on all of them, split 80/20
-    (seed 42), train the SVM on the training side, predict the test side, and
+    Extract and clean the words, fit vocabulary and idf on all of them
+    (``fit_on="all"``) or on the training side only (``fit_on="train"``),
+    split 80/20 (seed 42), train the SVM on the training side, predict the
+    test side, and
     write under a fresh run folder: the predictions CSV, accuracy, the
     per-class report, the confusion counts, and the model. Returns the test
     predictions.
     """
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
     out = run_dir(spark, "training")
     ts = training_set(spark, data_dir)
-    fz = featurize(ts)
     sp = _split(ts).checkpoint(eager=True)
+    fit_rows = None if fit_on == "all" else ts.words.join(
+        sp.where(F.col("split") == "train").select(*WORD_KEY), WORD_KEY, "left_semi")
+    fz = featurize(ts, fit_rows=fit_rows)
     sp.select("word", "code", "label", "split").write.parquet(f"{out}/split")
     model, res = fit_svm(fz, sp)
     model_store.save_model(model, f"{out}/model")
@@ -466,8 +472,13 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
     out = run_dir(spark, "stream")
     schema = table(spark, data_dir, "word_requests").schema
-    q = run_scoring_stream(spark, model, styles, data_dir.rstrip("/"), schema, f"{out}/sink",
-                           f"{out}/checkpoint", available_now=True, path_glob="word_requests.parquet")
+    source = f"{data_dir.rstrip('/')}/word_requests.parquet"
+    if is_directory(spark, source):
+        q = run_scoring_stream(spark, model, styles, source, schema, f"{out}/sink", f"{out}/checkpoint",
+                               available_now=True)
+    else:
+        q = run_scoring_stream(spark, model, styles, data_dir.rstrip("/"), schema, f"{out}/sink",
+                               f"{out}/checkpoint", available_now=True, path_glob="word_requests.parquet")
     q.awaitTermination()
     return read_sink(spark, f"{out}/sink")
 

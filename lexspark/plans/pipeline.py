@@ -90,9 +90,11 @@ class Featurized:
     spec: NgramSpec
 
 
-def featurize(ts: TrainingSet, spec: NgramSpec = NgramSpec()) -> Featurized:
-    """Fit vocabulary and idf on all training words, and weight every word."""
-    vocab, n_docs = fit_vocabulary(ts.words, WORD_KEY, "word", spec)
+def featurize(ts: TrainingSet, spec: NgramSpec = NgramSpec(), fit_rows: DataFrame | None = None
+              ) -> Featurized:
+    """Fit vocabulary and idf on ``fit_rows`` (all training words by default)
+    and weight every word."""
+    vocab, n_docs = fit_vocabulary(ts.words if fit_rows is None else fit_rows, WORD_KEY, "word", spec)
     vocab_rows = vocab.count()
     counts = term_counts(ts.words, WORD_KEY, "word", spec, keep=["label", "language"])
     weights = tfidf(counts, vocab, WORD_KEY, keep=["label", "language"], vocab_rows=vocab_rows)

@@ -151,3 +151,8 @@ def publish(spark: SparkSession, write, path: str) -> bool:
         fs.delete(src, True)
         return False
     return True
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

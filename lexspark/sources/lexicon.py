@@ -147,9 +147,20 @@ def parse_entries(texts: DataFrame) -> DataFrame:
         F.when(corrupt, F.col("raw")).alias("raw"))
 
 
-def read_dictionary(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
-    """All entries of a dump, well-formed and corrupt, as nested rows."""
-    return parse_entries(entry_texts(lines, bucket_lines))
+def read_dictionary(lines: DataFrame, bucket_lines: int = 1 << 17, mode: str = "PERMISSIVE") -> DataFrame:
+    """All entries of a dump as nested rows.
+
+    ``PERMISSIVE`` keeps broken entries, flagged ``corrupt``; ``FAILFAST``
+    makes the job fail on the first broken entry, naming where it starts.
+    """
+    parsed = parse_entries(entry_texts(lines, bucket_lines))
+    if mode.upper() == "FAILFAST":
+        fail = F.raise_error(F.concat(F.lit("broken entry at "), F.col("src_file"), F.lit(":"),
+                                      F.col("entry_line").cast("string")))
+        return parsed.withColumn("corrupt", F.when(F.col("corrupt"), fail).otherwise(F.col("corrupt")))
+    if mode.upper() != "PERMISSIVE":
+        raise ValueError(f"unknown mode {mode!r}")
+    return parsed
 
 
 def well_formed(entries: DataFrame) -> DataFrame:

@@ -154,3 +154,23 @@ def test_catalog_json_document(spark, tmp_path):
     assert doc["haw"]["iso2"] == "XX"
     nested = {r["code"]: [w.asDict() for w in r["words"]] for r in cat.group_catalog(rows, meta).collect()}
     assert {k: v["words"] for k, v in doc.items()} == nested
+
+
+def test_strict_mode_fails_on_broken_entry(spark):
+    import pytest
+
+    with pytest.raises(Exception, match="broken entry at dump.xml"):
+        read_dictionary(lines(spark), mode="FAILFAST").collect()
+    clean = DUMP.replace("<gloss>never closed</gloss>\n", "<gloss>never closed</gloss>\n</sense>\n")
+    assert read_dictionary(lines(spark, clean), mode="FAILFAST").where("corrupt").count() == 0
+
+
+def test_catalog_json_lines(spark, tmp_path):
+    ent = read_dictionary(lines(spark))
+    rows = cat.dedup_first_meaning(dictionary.expand_forms(ent))
+    meta = spark.createDataFrame(META, "code string, language string, country string, iso2 string")
+    path = str(tmp_path / "catalog-lines")
+    sinks.write_catalog_json(rows, cat.catalog_codes(rows, meta), path, single_document=False)
+    back = {r["code"]: [w.asDict() for w in r["words"]] for r in spark.read.json(path).collect()}
+    nested = {r["code"]: [w.asDict() for w in r["words"]] for r in cat.group_catalog(rows, meta).collect()}
+    assert back == nested

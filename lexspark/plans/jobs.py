@@ -31,6 +31,7 @@ from lexspark.plans import service
 from lexspark.plans.pipeline import (
     WORD_KEY,
     entries,
+    features,
     featurize,
     fit_stand_in,
     pairs,
@@ -192,7 +193,7 @@ def _split(ts) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = training_set(spark, data_dir)
-    fz = featurize(ts)
+    fz = features(ts)
     return prepare.corpus_summary(ts.pairs, ts.words, _split(ts), fz.vocab_rows)
 
 
@@ -201,15 +202,15 @@ def char_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featurize(training_set(spark, data_dir)).vocab
+    return features(training_set(spark, data_dir)).vocab
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featurize(training_set(spark, data_dir)).weights.select("word", "code", "ngram", "weight")
+    return features(training_set(spark, data_dir)).weights.select("word", "code", "ngram", "weight")
 
 
 def class_ngram_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    fz = featurize(training_set(spark, data_dir))
+    fz = features(training_set(spark, data_dir))
     return class_profile(fz.weights, fz.data.words, 10)
 
 
@@ -317,7 +318,7 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     and the model under a fresh run folder, and returns the coefficients."""
     out = run_dir(spark, "svm")
     ts = training_set(spark, data_dir)
-    fz = featurize(ts)
+    fz = features(ts)
     sp = _split(ts).checkpoint(eager=True)
     sp.select("word", "code", "label", "split").write.parquet(f"{out}/split")
     model, _ = fit_svm(fz, sp)
@@ -330,7 +331,7 @@ def top_features(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFra
     from pyspark.sql import Window
 
     ts = training_set(spark, data_dir)
-    fz = featurize(ts)
+    fz = features(ts)
     model, _ = fit_svm(fz, _split(ts).checkpoint(eager=True))
     coef = model.coef_table().where(F.col("ngram").isNotNull())
     w = Window.partitionBy("label").orderBy(F.desc("coef"), F.asc("ngram"))
@@ -355,9 +356,11 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, fit_on: str = "all")
     out = run_dir(spark, "training")
     ts = training_set(spark, data_dir)
     sp = _split(ts).checkpoint(eager=True)
-    fit_rows = None if fit_on == "all" else ts.words.join(
-        sp.where(F.col("split") == "train").select(*WORD_KEY), WORD_KEY, "left_semi")
-    fz = featurize(ts, fit_rows=fit_rows)
+    if fit_on == "all":
+        fz = features(ts)
+    else:
+        fz = featurize(ts, fit_rows=ts.words.join(
+            sp.where(F.col("split") == "train").select(*WORD_KEY), WORD_KEY, "left_semi"))
     sp.select("word", "code", "label", "split").write.parquet(f"{out}/split")
     model, res = fit_svm(fz, sp)
     model_store.save_model(model, f"{out}/model")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexspark.operators import dictionary, prepare
 from lexspark.operators.features import NgramSpec, fit_vocabulary, term_counts, tfidf
 from lexspark.operators.model import LinearModel, centroid_model
-from lexspark.session import fingerprint, job_dir, path_exists, publish
+from lexspark.session import fingerprint, input_tag, job_dir, path_exists, publish
 from lexspark.sources.lexicon import load_lines, read_dictionary, staged_entries_path
 
 WORD_KEY = ["word", "code"]
@@ -65,17 +65,40 @@ class TrainingSet:
     words: DataFrame
     classes: DataFrame
     names: list[str]
+    path: str | None = None
+
+
+def staged_training(spark: SparkSession, data_dir: str,
+                    keep: tuple[str, ...] = prepare.DEFAULT_CLASSES) -> str:
+    """Build the training words once per input and stage them under the
+    shared folder: ``pairs`` (one per qualifying entry), ``words`` (cleaned and
+    labelled) and ``classes``. Keyed by a fingerprint of the dump and the name
+    lookup and by the chosen classes, so a changed input is staged anew.
+    Returns the folder."""
+    names_path = f"{data_dir.rstrip('/')}/lang_names.parquet"
+    tag = fingerprint(spark, lines_path(data_dir), names_path) + "-" + input_tag(",".join(keep))
+    path = job_dir(spark, "staged", f"training-{tag}")
+    if not path_exists(spark, f"{path}/classes/_SUCCESS"):
+        def write(tmp: str) -> None:
+            pairs(spark, data_dir).write.parquet(f"{tmp}/pairs")
+            p = spark.read.parquet(f"{tmp}/pairs")
+            words, classes = prepare.preprocess(p, table(spark, data_dir, "lang_names"), keep)
+            words.write.parquet(f"{tmp}/words")
+            classes.write.parquet(f"{tmp}/classes")
+
+        publish(spark, write, path)
+    return path
 
 
 def training_set(spark: SparkSession, data_dir: str,
                  keep: tuple[str, ...] = prepare.DEFAULT_CLASSES) -> TrainingSet:
-    """Deduplicate, keep the classes, decode and number the training words."""
-    p = pairs(spark, data_dir).checkpoint(eager=True)
-    words, _ = prepare.preprocess(p, table(spark, data_dir, "lang_names"), keep)
-    words = words.checkpoint(eager=True)
-    names = [r["language"] for r in words.select("language", "label").distinct().orderBy("label").collect()]
-    classes = spark.createDataFrame(list(enumerate(names)), "label int, language string")
-    return TrainingSet(pairs=p, words=words, classes=classes, names=names)
+    """Deduplicated, filtered, decoded and numbered training words, read from
+    their staged tables."""
+    path = staged_training(spark, data_dir, keep)
+    classes = spark.read.parquet(f"{path}/classes")
+    names = [r["language"] for r in classes.orderBy("label").collect()]
+    return TrainingSet(pairs=spark.read.parquet(f"{path}/pairs"), words=spark.read.parquet(f"{path}/words"),
+                       classes=classes, names=names, path=path)
 
 
 @dataclass
@@ -101,9 +124,29 @@ def featurize(ts: TrainingSet, spec: NgramSpec = NgramSpec(), fit_rows: DataFram
     return Featurized(ts, vocab, n_docs, vocab_rows, weights, spec)
 
 
+def features(ts: TrainingSet, spec: NgramSpec = NgramSpec()) -> Featurized:
+    """Vocabulary and TF-IDF weights fitted on all training words, staged
+    once next to a staged training set and read back by every later job.
+    A training set that is not staged is featurized in place."""
+    if ts.path is None:
+        return featurize(ts, spec)
+    spark = ts.words.sparkSession
+    path = f"{ts.path}/features-{spec.min_n}-{spec.max_n}-{spec.min_df}"
+    if not path_exists(spark, f"{path}/weights/_SUCCESS"):
+        fz = featurize(ts, spec)
+
+        def write(tmp: str) -> None:
+            fz.vocab.write.parquet(f"{tmp}/vocab")
+            fz.weights.write.parquet(f"{tmp}/weights")
+
+        publish(spark, write, path)
+    vocab = spark.read.parquet(f"{path}/vocab")
+    return Featurized(ts, vocab, ts.words.count(), vocab.count(), spark.read.parquet(f"{path}/weights"), spec)
+
+
 def fit_stand_in(ts: TrainingSet, spec: NgramSpec = NgramSpec()) -> LinearModel:
     """Fit the nearest-centroid model on all training words."""
-    fz = featurize(ts, spec)
+    fz = features(ts, spec)
     return centroid_model(fz.weights, fz.data.words, fz.vocab, fz.data.classes, fz.n_docs,
                           fz.vocab_rows, fz.spec)
 

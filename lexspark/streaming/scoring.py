@@ -14,8 +14,12 @@ Exactly-once output:
   batch adds nothing;
 * :func:`read_sink` reads the committed folders, one row per request.
 
-``dedup_watermark`` trades exactness for bounded state: with it, copies are
-only matched within that delay of ``ingested_at``.
+State size: exact deduplication keeps every seen ``request_id``, so the
+state grows with the stream. It is kept in the RocksDB state store (on local
+disk of the executors, uploaded to the checkpoint with each batch), not in
+executor memory. ``dedup_watermark`` bounds the state instead, at the cost of
+exactness: with it, copies are only matched within that delay of
+``ingested_at``.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ from lexspark.operators.model import LinearModel
 from lexspark.plans import service
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -52,10 +59,17 @@ def scoring_batch(model: LinearModel, styles: list[dict], sink: str):
 def run_scoring_stream(spark: SparkSession, model: LinearModel, styles: list[dict], source: str,
                        schema: StructType, sink: str, checkpoint: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None, dedup_watermark: str | None = None,
-                       processing_time: str = "10 seconds", path_glob: str | None = None
-                       ) -> StreamingQuery:
+                       processing_time: str = "10 seconds", path_glob: str | None = None,
+                       state_provider: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
     """Start the scoring stream over the Parquet files in the folder
-    ``source`` (only names matching ``path_glob``, when given)."""
+    ``source`` (only names matching ``path_glob``, when given).
+
+    ``state_provider`` sets the session's state store provider before the
+    query starts (RocksDB by default; ``None`` keeps the session's setting).
+    A restarted query keeps the provider recorded in its checkpoint.
+    """
+    if state_provider:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_provider)
     reader = spark.readStream.schema(schema)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)

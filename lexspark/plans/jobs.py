@@ -24,9 +24,8 @@ from lexspark.operators.model import (
     best_label,
     class_names,
     class_styles_for,
-    terms_from_long,
 )
-from lexspark.operators.svm import pack_features, sparse_rows, train_squared_hinge
+from lexspark.operators.svm import coef_terms, pack_features, sparse_rows, train_squared_hinge
 from lexspark.plans import service
 from lexspark.plans.pipeline import (
     WORD_KEY,
@@ -293,17 +292,7 @@ def fit_svm(fz, train_side: DataFrame, C: float = 1.0, max_iter: int = 2000, tol
         res = train_squared_hinge(blocks, len(fz.data.names), fz.vocab_rows, cw, C, max_iter, tol)
     finally:
         blocks.unpersist()
-    spark = train_side.sparkSession
-    vocab_pd = fz.vocab.select("ngram", "feature_id").toPandas().sort_values("feature_id")
-    k = len(fz.data.names)
-    import pandas as pd
-
-    long = pd.DataFrame({
-        "label": [i for i in range(k) for _ in range(len(vocab_pd))],
-        "ngram": list(vocab_pd["ngram"]) * k,
-        "coef": res.coef.reshape(-1).astype(float)})
-    coef_df = spark.createDataFrame(long, "label int, ngram string, coef double")
-    terms = terms_from_long(fz.vocab, coef_df, k).checkpoint(eager=True)
+    terms = coef_terms(fz.vocab, res.coef)
     model = LinearModel(classes=fz.data.classes, vocab=fz.vocab, terms=terms,
                         intercepts=[float(b) for b in res.intercept], names=fz.data.names,
                         n_docs=fz.n_docs, vocab_rows=fz.vocab_rows, spec=fz.spec,

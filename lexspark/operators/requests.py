@@ -34,10 +34,13 @@ def filter_script(requests: DataFrame, col: str = "word", char_class: str = KATA
     return requests.where(is_katakana_line(col, char_class))
 
 
-def validate(requests: DataFrame, key: str, col: str, char_class: str | None = KATAKANA_RANGE
-             ) -> DataFrame:
+def validate(requests: DataFrame, key: str, col: str, char_class: str | None = KATAKANA_RANGE,
+             unique_keys: bool = False) -> DataFrame:
     """``key, clean, error``: the stripped text and a rejection reason.
 
+    Redeliveries are merged to one row per key, unless ``unique_keys`` says
+    the caller already holds one row per key (a deduplicated stream batch).
+
     ``error`` is 'empty' for null or blank text, 'script' when ``char_class``
     is given and the clean text is not wholly in it, else null. A rejection is
     a value, so no row can fail the job.
@@ -46,7 +49,8 @@ def validate(requests: DataFrame, key: str, col: str, char_class: str | None = K
     error = F.when(clean.isNull() | (clean == ""), F.lit(EMPTY))
     if char_class is not None:
         error = error.when(~is_script(clean, char_class), F.lit(WRONG_SCRIPT))
-    return dedup_requests(requests, key, [col]).select(key, clean.alias("clean"), error.alias("error"))
+    rows = requests.select(key, col) if unique_keys else dedup_requests(requests, key, [col])
+    return rows.select(key, clean.alias("clean"), error.alias("error"))
 
 
 def split_lines(requests: DataFrame, key: str = "request_id", col: str = "word") -> DataFrame:

@@ -35,7 +35,7 @@ class MissingModelParts(FileNotFoundError):
 def save_model(model: LinearModel, path: str) -> dict[str, int]:
     """Write every part under ``path``; returns the row count of each part."""
     spark = model.terms.sparkSession
-    params = {**model.params, "n_docs": model.n_docs, "min_n": model.spec.min_n,
+    params = {**model.params, "n_docs": model.n_docs, "vocab_rows": model.vocab_rows, "min_n": model.spec.min_n,
               "max_n": model.spec.max_n, "min_df": model.spec.min_df, "names": model.names}
     tables = {
         "classes": model.classes.select(F.col("label").cast("int"), "language"),
@@ -51,19 +51,13 @@ def save_model(model: LinearModel, path: str) -> dict[str, int]:
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:
     """Restore a model; if any part is absent, fail naming every missing one."""
-    tables: dict[str, DataFrame] = {}
-    missing = []
-    for name in PARTS:
-        try:
-            tables[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{path}/{name}")
-            tables[name].limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                missing.append(name)
-            else:
-                raise
+    from lexspark.session import path_exists
+
+    missing = [name for name in PARTS if not path_exists(spark, f"{path}/{name}")]
     if missing:
         raise MissingModelParts(path, missing)
+    tables: dict[str, DataFrame] = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{path}/{name}")
+                                    for name in PARTS}
     params = {r["key"]: json.loads(r["value"]) for r in tables["params"].collect()}
     names = list(params["names"])
     coef = tables["coef"]
@@ -71,7 +65,9 @@ def load_model(spark: SparkSession, path: str) -> LinearModel:
     vocab = tables["vocab"]
     terms = terms_from_long(vocab, coef, len(names))
     spec = NgramSpec(int(params["min_n"]), int(params["max_n"]), int(params["min_df"]))
-    rest = {k: v for k, v in params.items() if k not in ("n_docs", "min_n", "max_n", "min_df", "names")}
+    rest = {k: v for k, v in params.items()
+            if k not in ("n_docs", "vocab_rows", "min_n", "max_n", "min_df", "names")}
+    vocab_rows = int(params["vocab_rows"]) if "vocab_rows" in params else vocab.count()
     return LinearModel(classes=tables["classes"], vocab=vocab, terms=terms,
                        intercepts=[float(icpt.get(i, 0.0)) for i in range(len(names))], names=names,
-                       n_docs=int(params["n_docs"]), vocab_rows=vocab.count(), spec=spec, params=rest)
+                       n_docs=int(params["n_docs"]), vocab_rows=vocab_rows, spec=spec, params=rest)

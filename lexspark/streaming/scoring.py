@@ -50,7 +50,8 @@ def scoring_batch(model: LinearModel, styles: list[dict], sink: str):
         spark = batch.sparkSession
         if _exists(spark, f"{target}/_SUCCESS"):
             return
-        scored = service.score_requests(model, batch, styles)
+        # The stream has already merged redeliveries: one row per request.
+        scored = service.score_requests(model, batch, styles, unique_keys=True)
         scored.write.mode("append").parquet(target)
 
     return run

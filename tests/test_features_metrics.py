@@ -138,3 +138,26 @@ def test_class_never_predicted_scores_zero(spark):
     assert rep["German"]["precision"] == 0.0 and rep["German"]["f1"] == 0.0
     cm = metrics.confusion_matrix(pred).collect()
     assert len(cm) == 4 and sum(r["n"] for r in cm) == 2
+
+
+def test_sample_is_first_n_in_shuffle_order(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(f"w{i}", "eng", "English", "English", True, format(rng.getrandbits(128), "032x"))
+            for i in range(500)]
+    pred = spark.createDataFrame(rows, "word string, code string, true_language string, "
+                                 "predicted_language string, correct boolean, shuffle_key string").repartition(7)
+    got = sorted((r["position"], r["word"]) for r in metrics.sample_predictions(pred, 10).collect())
+    want = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=lambda r: r[5])[:10])]
+    assert got == want
+    assert metrics.sample_predictions(pred.limit(3), 10).count() == 3
+
+
+def test_confusion_grid_covers_classes_only_predicted(spark):
+    rows = [("a", "c", "English", "French", False), ("b", "c", "English", "English", True)]
+    pred = spark.createDataFrame(rows, "word string, code string, true_language string, "
+                                 "predicted_language string, correct boolean")
+    cm = {(r[0], r[1]): r[2] for r in metrics.confusion_matrix(pred).collect()}
+    assert cm == {("English", "English"): 1, ("English", "French"): 1,
+                  ("French", "English"): 0, ("French", "French"): 0}

@@ -217,6 +217,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(training_set(spark, data_dir)).select("word", "code", "label", "split")
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training words on both sides of the 80/20 split: every (word, code)
+    row whose word also has a row, under another donor code, on the other
+    side. Deduplicating by pair cannot keep such a word on one side."""
+    sp = _split(training_set(spark, data_dir))
+    return split.leakage(sp).select("word", "code", "language", "split")
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.class_weights(_split(training_set(spark, data_dir)))
 

@@ -354,6 +354,11 @@ split AS (SELECT r.word, r.code, r.label, CASE WHEN r.r <= q.q THEN 'train' ELSE
 STRATIFIED_SPLIT_SQL = _with(ENTRY_ELEMENTS_CTE, TRAINING_CTE, _SPLIT_CTE) + \
     "SELECT word, code, label, split FROM split"
 
+SPLIT_LEAKAGE_SQL = _with(ENTRY_ELEMENTS_CTE, TRAINING_CTE, _SPLIT_CTE) + """
+SELECT s.word, s.code, t.language, s.split
+FROM split s JOIN tw t USING (word, code)
+WHERE s.word IN (SELECT word FROM split GROUP BY word HAVING min(split) <> max(split))"""
+
 CLASS_WEIGHTS_SQL = _with(ENTRY_ELEMENTS_CTE, TRAINING_CTE, _SPLIT_CTE) + """
 , nt AS (SELECT label, count(*) AS n_train FROM split WHERE split = 'train' GROUP BY label)
 SELECT label, n_train, (SELECT sum(n_train) FROM nt) / ((SELECT count(*) FROM nt) * n_train) AS weight FROM nt"""
@@ -517,6 +522,7 @@ REFERENCE_SQL = {
     "classification_report": CLASSIFICATION_REPORT_SQL,
     "export_predictions_csv": EXPORT_PREDICTIONS_CSV_SQL,
     "stratified_split": STRATIFIED_SPLIT_SQL,
+    "split_leakage": SPLIT_LEAKAGE_SQL,
     "class_weights": CLASS_WEIGHTS_SQL,
     "corpus_summary": CORPUS_SUMMARY_SQL,
     "list_classes": LIST_CLASSES_SQL,

@@ -161,3 +161,17 @@ def test_confusion_grid_covers_classes_only_predicted(spark):
     cm = {(r[0], r[1]): r[2] for r in metrics.confusion_matrix(pred).collect()}
     assert cm == {("English", "English"): 1, ("English", "French"): 1,
                   ("French", "English"): 0, ("French", "French"): 0}
+
+
+def test_leakage_finds_words_on_both_sides(spark):
+    # Made-up split rows: ア has donors on both sides, イ two donors on one side,
+    # ウ three donors with one on the other side, エ a single donor.
+    rows = [("ア", "eng", "train"), ("ア", "fre", "test"), ("イ", "eng", "train"), ("イ", "ger", "train"),
+            ("ウ", "eng", "test"), ("ウ", "fre", "test"), ("ウ", "ger", "train"), ("エ", "eng", "test")]
+    df = spark.createDataFrame(rows, "word string, code string, split string").repartition(3)
+    got = sorted(tuple(r) for r in split.leakage(df).collect())
+    sides: dict[str, set] = {}
+    for w, _, s in rows:
+        sides.setdefault(w, set()).add(s)
+    want = sorted(r for r in rows if len(sides[r[0]]) == 2)
+    assert got == want and {r[0] for r in got} == {"ア", "ウ"}

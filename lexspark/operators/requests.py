@@ -68,23 +68,48 @@ def landed(requests: DataFrame, key: str) -> DataFrame:
     return agg.select(key, *cols, "n_deliveries")
 
 
-def ingest(requests: DataFrame, key: str, target: str) -> DataFrame:
+DAY = "ingest_day"
+
+
+def ingest(requests: DataFrame, key: str, target: str, day_col: str | None = None) -> DataFrame:
     """Merge a batch of raw requests into the keyed table at ``target``.
 
     Insert-if-absent by ``key``: keys already in the table are left as they
     are, so rerunning on the same or an overlapping batch adds nothing. New
     rows are appended as one atomic job commit; nothing is deleted. Returns
     the table as read back.
+
+    With ``day_col`` the table is partitioned by the day of that timestamp.
+    A redelivery repeats the whole row, so a key always lands on the same
+    day, and the check for existing keys reads only the days present in the
+    batch (a calendar-bounded list used as a partition filter), not the
+    whole history.
     """
     spark = requests.sparkSession
     batch = landed(requests, key)
+    if day_col:
+        batch = batch.withColumn(DAY, F.to_date(day_col))
+    match = [key, DAY] if day_col else [key]
     try:
         existing = spark.read.parquet(target)
-        keys = existing.select(key)
-        fresh = batch.join(keys, key, "left_anti")
     except Exception as exc:  # the table does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
+        existing = None
+    if existing is None:
         fresh = batch
-    fresh.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    else:
+        keys = existing.select(*match)
+        if day_col:
+            days = [r[0] for r in batch.select(DAY).distinct().collect()]
+            on_days = F.col(DAY).isin([d for d in days if d is not None])
+            if None in days:
+                on_days = on_days | F.col(DAY).isNull()
+            keys = keys.where(on_days)
+        fresh = batch.join(keys, match, "left_anti")
+    writer = fresh.write.mode("append")
+    if day_col:
+        writer = writer.partitionBy(DAY)
+    writer.parquet(target)
+    out = spark.read.parquet(target)
+    return out.drop(DAY) if day_col else out

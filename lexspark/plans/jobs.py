@@ -484,10 +484,10 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_word_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the word requests into the keyed table of this input; reruns add
-    nothing."""
-    target = job_dir(spark, "tables", f"word_requests-{input_tag(data_dir)}")
-    return requests.ingest(table(spark, data_dir, "word_requests"), "request_id", target)
+    """Land the word requests into the keyed table of this input, partitioned
+    by ingestion day; reruns add nothing."""
+    target = job_dir(spark, "landed", f"word_requests-{input_tag(data_dir)}")
+    return requests.ingest(table(spark, data_dir, "word_requests"), "request_id", target, day_col="ingested_at")
 
 
 # ---------------------------------------------------------------------- text
@@ -553,5 +553,5 @@ def label_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_text_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = job_dir(spark, "tables", f"text_requests-{input_tag(data_dir)}")
-    return requests.ingest(table(spark, data_dir, "text_requests"), "text_id", target)
+    target = job_dir(spark, "landed", f"text_requests-{input_tag(data_dir)}")
+    return requests.ingest(table(spark, data_dir, "text_requests"), "text_id", target, day_col="ingested_at")

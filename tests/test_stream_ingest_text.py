@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -46,15 +47,17 @@ def test_stream_equals_batch_after_restart(spark, odd_dir, small_model, small_st
     assert spark.read.parquet(sink).count() == len(want)
 
 
-def test_ingest_is_idempotent(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("day_col", [None, "ingested_at"])
+def test_ingest_is_idempotent(spark, odd_dir, tmp_path, day_col):
     reqs = spark.read.parquet(os.path.join(odd_dir, "word_requests.parquet"))
     target = str(tmp_path / "landed")
     half = reqs.where(F.col("request_id") % 2 == 0)
-    requests.ingest(half, "request_id", target)
-    once = requests.ingest(reqs, "request_id", target)
+    requests.ingest(half, "request_id", target, day_col)
+    once = requests.ingest(reqs, "request_id", target, day_col)
     n = reqs.select("request_id").distinct().count()
     assert once.count() == n and once.select("request_id").distinct().count() == n
-    again = requests.ingest(reqs, "request_id", target)
+    assert once.columns == [*reqs.columns, "n_deliveries"]
+    again = requests.ingest(reqs, "request_id", target, day_col)
     assert sorted(map(repr, rows_of(again))) == sorted(map(repr, rows_of(once)))
     dup = reqs.groupBy("request_id").count().where("count > 1").select("request_id").limit(1).collect()
     if dup:

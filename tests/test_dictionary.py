@@ -15,11 +15,11 @@ from lexspark.sources import sinks
 from lexspark.sources.lexicon import read_dictionary
 
 DUMP = """<?xml version="1.0" encoding="UTF-8"?>
-<!DOCTYPE JMdict [
+<!DOCTYPE lexicon [
 <!ELEMENT entry (ent_seq, k_ele*, r_ele+, sense+)>
 <!ENTITY n "noun">
 ]>
-<JMdict>
+<lexicon>
 <!-- a comment between entries -->
 <entry><ent_seq>1</ent_seq><r_ele><reb>アルバイト</reb></r_ele><sense><pos>&n;</pos><lsource xml:lang="ger">Arbeit</lsource><gloss> side job </gloss><gloss>part-timer</gloss></sense></entry>
 <entry><ent_seq>2</ent_seq><r_ele><reb>ナイター</reb></r_ele><sense><lsource/><gloss>night game</gloss></sense></entry>
@@ -50,7 +50,7 @@ DUMP = """<?xml version="1.0" encoding="UTF-8"?>
 <gloss>	padded	</gloss>
 </sense>
 </entry>
-</JMdict>"""
+</lexicon>"""
 
 META = [("ger", "German", "Germany", "DE"), ("eng", "English", "United Kingdom", "GB"),
         ("dut", "Dutch", "Netherlands", "NL"), ("fre", "French", "France", "FR")]

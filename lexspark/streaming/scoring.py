@@ -51,8 +51,14 @@ def scoring_batch(model: LinearModel, styles: list[dict], sink: str):
         if _exists(spark, f"{target}/_SUCCESS"):
             return
         # The stream has already merged redeliveries: one row per request.
-        scored = service.score_requests(model, batch, styles, unique_keys=True)
-        scored.write.mode("append").parquet(target)
+        # The scorer reads the batch twice (distinct words, then the join
+        # back), so the batch is kept instead of computed twice.
+        batch.persist()
+        try:
+            scored = service.score_requests(model, batch, styles, unique_keys=True)
+            scored.write.mode("append").parquet(target)
+        finally:
+            batch.unpersist()
 
     return run
 

@@ -107,6 +107,10 @@ def ingest(requests: DataFrame, key: str, target: str, day_col: str | None = Non
                 on_days = on_days | F.col(DAY).isNull()
             keys = keys.where(on_days)
         fresh = batch.join(keys, match, "left_anti")
+    if day_col:
+        # Range-partitioned by (day, key): even tasks, a busy day spread over
+        # several of them, and each task writes files for a few days only.
+        fresh = fresh.repartitionByRange(DAY, key)
     writer = fresh.write.mode("append")
     if day_col:
         writer = writer.partitionBy(DAY)

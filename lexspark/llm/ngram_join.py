@@ -10,11 +10,11 @@ Blocks keep the search distributed and exact:
 1. Equal sets become one representative. A linked pair must share part of the
    smallest hashes of both sets, so a representative with too few such hashes
    in common with others has no partner and leaves.
-2. Documents meet one pivot per block of equal min-hashes, which joins most
-   groups of near copies at a cost linear in their size.
-3. The same test as in step 1, now between components, leaves the documents
-   that may still link to another component. Each shared list becomes a block,
-   in which only documents outside its largest component search.
+2. Documents that agree with the same pivot in many min-hashes form a family,
+   and each family is searched as one block. Families only steer the search.
+3. The same test as in step 1, now between families, leaves the documents that
+   may still link to another family. Each shared list becomes a block, in which
+   only documents outside its largest family search.
 """
 
 from __future__ import annotations
@@ -32,9 +32,11 @@ from lexspark.llm.wordhash import hashed_words, mix, runs_of
 
 SHINGLE = 5
 PERCENT = 80
-PIVOT_KEYS = 4
-#: Shingles of the documents that are indexed together in one block.
-BLOCK_SHINGLES = 1_000_000
+#: Min-hashes of each document, and how many must agree with a pivot's.
+MIN_HASHES = 24
+FAMILY_HASHES = 10
+#: Shingles of the documents that are indexed together in one part of a block.
+BLOCK_SHINGLES = 250_000
 
 
 def least_overlap(n: int | np.ndarray) -> int | np.ndarray:
@@ -113,13 +115,14 @@ def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def enough(counts: DataFrame, spare: int) -> DataFrame:
-    """Ids in ``counts`` (id, n, common) that share as many hashes as a partner needs."""
+    """Rows of ``counts`` (id, n, common) that share as many hashes as a partner needs."""
     partner = F.ceil(F.col("n") * PERCENT / 100)
-    return counts.filter(F.col("common") >= 1 + F.floor(partner * spare / 100)).select("id")
+    return counts.filter(F.col("common") >= 1 + F.floor(partner * spare / 100))
 
 
 def likely_documents(signed: DataFrame, classes: DataFrame, spare: int) -> DataFrame:
-    """Representatives that may have a partner among the other representatives.
+    """Representatives that may have a partner among the other representatives,
+    as (id, n, n_low, common), where common counts the hashes each shares with others.
     The range partitions split even a hash that a third of all documents share."""
     key = ["n", "s1", "s2"]
     copies = written(signed.select("doc_id", *key).join(classes.filter("copies > 1"), key)
@@ -128,21 +131,22 @@ def likely_documents(signed: DataFrame, classes: DataFrame, spare: int) -> DataF
              .select(F.explode("low").alias("h"), F.col("doc_id").alias("id")))
     counts = (lists.repartitionByRange("h", "id").sortWithinPartitions("h", "id")
               .mapInArrow(count_shared, "id long, common long").groupBy("id").agg(F.sum("common").alias("common")))
-    return enough(counts.join(signed.select(F.col("doc_id").alias("id"), "n"), "id"), spare)
+    return enough(counts.join(signed.select(F.col("doc_id").alias("id"), "n", F.size("low").alias("n_low")), "id"), spare)
 
 
 def open_documents(sets: DataFrame, spare: int) -> DataFrame:
     """Documents of ``sets`` (id, grp, n, low) that may have a partner in another group."""
     lists = sets.select("id", "grp", "n", F.explode("low").alias("h"))
     mixed = lists.groupBy("h").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).filter("a < b").select("h")
-    return enough(lists.join(mixed, "h").groupBy("id", "n").agg(F.count("*").alias("common")), spare)
+    return enough(lists.join(mixed, "h").groupBy("id", "n").agg(F.count("*").alias("common")), spare).select("id")
 
 
 class BlockIndex:
     """Inverted lists over the sets of one block."""
 
-    def __init__(self, ids: list[int], groups: list[int], sets: list[np.ndarray]):
-        self.ids, self.groups, self.sets = np.array(ids), np.array(groups), sets
+    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+        self.ids, self.sets = np.array(ids), sets
+        self.joined = np.arange(len(sets))  # a label for each set, equal once links connect them
         owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         hashes = np.concatenate(sets)
         order = np.argsort(hashes, kind="stable")
@@ -173,66 +177,97 @@ class BlockIndex:
         return found[100 * count[found] >= PERCENT * total]
 
 
+    def new_links(self, id_: int, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of a document that connect what no earlier link has connected."""
+        found = self.partners(query)
+        labels, one = np.unique(self.joined[found], return_index=True)
+        own = self.joined[found[self.ids[found] == id_]]
+        for i, label in zip(one, labels):
+            if label not in own:
+                yield id_, int(self.ids[found[i]])
+        if len(labels) > 1:
+            self.joined[np.isin(self.joined, labels)] = labels[0]
+
+
 def block_links(rows: DataFrame) -> DataFrame:
-    """Search every block of ``rows`` (block, part, query, id, grp, hashes): rows
-    with query 0 are indexed, the others search them. Returns links (a, b), one
-    for each searching document and each other group it links to."""
+    """Search every part of every block of ``rows`` (block, part, role, id,
+    hashes) and return links (a, b) that connect all linked documents of a part.
+    Role 0 is indexed, role 2 searches, and role 1 does both."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, groups, sets, index = None, [], [], [], None
+        key, ids, sets, both, index = None, [], [], [], None
+
+        def indexed() -> list[tuple[int, int]]:
+            nonlocal index
+            index = BlockIndex(ids, sets)
+            return [link for i in both for link in index.new_links(ids[i], sets[i])]
+
+        def links(out: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in (0, 1)], ["a", "b"])
+
         for batch in batches:
             out = []
-            for block, part, query, id_, group, packed in zip(*(batch.column(i).to_pylist() for i in range(6))):
+            for block, part, role, id_, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if (block, part) != key:
-                    key, ids, groups, sets, index = (block, part), [], [], [], None
+                    if sets and index is None:
+                        out += indexed()
+                    key, ids, sets, both, index = (block, part), [], [], [], None
                 hashes = np.frombuffer(packed, np.uint64)
-                if not query:
-                    ids.append(id_), groups.append(group), sets.append(hashes)
-                    continue
-                if not sets:
-                    continue
-                index = index or BlockIndex(ids, groups, sets)
-                found = index.partners(hashes)
-                others, one = np.unique(index.groups[found], return_index=True)
-                out += [(id_, int(index.ids[found[i]])) for g, i in zip(others, one) if g != group]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    dealt = rows.repartition("block", "part").sortWithinPartitions("block", "part", "query", "id")
-    return dealt.select("block", "part", "query", "id", "grp", "hashes").mapInArrow(search, "a long, b long")
+                if role < 2:
+                    both += [len(ids)] * role
+                    ids.append(id_)
+                    sets.append(hashes)
+                elif sets:
+                    if index is None:
+                        out += indexed()
+                    out += index.new_links(id_, hashes)
+            yield links(out)
+        if sets and index is None:
+            yield links(indexed())
+
+    dealt = rows.repartition("block", "part").sortWithinPartitions("block", "part", "role", "id")
+    return dealt.select("block", "part", "role", "id", "hashes").mapInArrow(search, "a long, b long")
 
 
 def in_blocks(members: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows for block_links. ``members`` has block and id; ``blocks`` has block,
-    size (shingles of all members). Large blocks are dealt to several parts; a
-    searching document visits all of them. ``members.query`` marks those."""
+    """Rows for block_links. ``members`` has block, id and query; ``blocks`` has
+    block and size, the shingles of all its members. A large block is dealt to
+    several parts, and documents with ``query`` set search all of them."""
     parts = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")
-    placed = members.join(blocks.select("block", parts.alias("parts")), "block")
-    indexed = placed.select("block", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(0).alias("query"), "id")
-    searching = placed.filter("query").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("query"), "id")
-    return indexed.union(searching).join(sets.select("id", "grp", "hashes"), "id")
+    placed = members.join(blocks.select("block", parts.alias("parts")), "block").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    visits = F.when(F.col("query"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
+    role = F.when(F.col("part") != F.col("own"), 2).otherwise(F.col("query").cast("int"))
+    return placed.withColumn("part", F.explode(visits)).select("block", "part", role.alias("role"), "id").join(sets.select("id", "hashes"), "id")
 
 
-def pivot_links(sets: DataFrame) -> DataFrame:
-    """Links of documents to the pivot of each block of equal min-hashes."""
+def families(sets: DataFrame) -> DataFrame:
+    """(node, component): documents grouped by min-hashes they share with a pivot.
+    The pivot of equal min-hashes is the document with the highest ``rank``, the
+    share of its own hashes that others have too; among edited copies, that is
+    the text they were made from."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = mix(np.arange(1, PIVOT_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+        steps = mix(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
-            least = [[int(k) for k in (mix(np.frombuffer(s, np.uint64)[:, None] * steps)).min(axis=0).view(np.int64)]
-                     for s in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(least, pa.list_(pa.int64()))], ["id", "n", "keys"])
-
-    keyed = (sets.select("id", "n", "hashes").mapInArrow(keys, "id long, n long, keys array<long>")
-             .select("id", "n", F.posexplode("keys").alias("k", "h")).withColumn("block", F.xxhash64("k", "h")))
-    keyed = written(keyed.select("id", "n", "k", "block"), "min-hashes")
-    blocks = (keyed.groupBy("block").agg(F.sum("n").alias("size"), F.count("*").alias("docs"), F.min_by("id", F.xxhash64("k", "id")).alias("pivot"))
-              .filter("docs > 1"))
-    members = keyed.join(blocks.select("block", "pivot"), "block").select("block", "id", (F.col("id") == F.col("pivot")).alias("query"))
-    return block_links(in_blocks(members, blocks, sets))
+            least = [mix(np.frombuffer(s, np.uint64)[:, None] * steps).min(axis=0).view(np.int64) for s in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(least, pa.list_(pa.int64()))], ["id", "rank", "keys"])
+
+    keyed = written(sets.select("id", "rank", "hashes").mapInArrow(keys, "id long, rank double, keys array<long>")
+                    .select("id", "rank", F.posexplode("keys").alias("k", "h")), "min-hashes")
+    pivots = keyed.groupBy("k", "h").agg(F.max_by("id", F.struct("rank", "id")).alias("pivot"), F.count("*").alias("docs")).filter("docs > 1")
+    met = keyed.join(pivots, ["k", "h"]).filter("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"))
+    return connected_components(met.filter(F.col("n") >= FAMILY_HASHES).select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+
+
+def family_links(sets: DataFrame) -> DataFrame:
+    """Links between documents of the same family."""
+    members = sets.select(F.col("grp").alias("block"), "id", "n", F.lit(True).alias("query"))
+    blocks = written(members.groupBy("block").agg(F.sum("n").alias("size"), F.count("*").alias("docs")).filter("docs > 1"), "families")
+    return block_links(in_blocks(members.drop("n"), blocks, sets))
 
 
 def remaining_links(sets: DataFrame) -> DataFrame:
-    """Links between documents of different components, searched in full."""
+    """Links between documents of different families."""
 
     def lowest(spare: int) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,14 +301,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = written(signed_sets(docs, spare), "signed-sets")
     key = ["n", "s1", "s2"]
     classes = written(signed.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "classes")
-    chosen = written(likely_documents(signed, classes, spare).select(F.col("id").alias("doc_id")), "likely")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(checked_broadcast(chosen, 16), "doc_id", "left_semi")
-    sets = written(full_sets(texts).select(F.col("doc_id").alias("id"), F.col("doc_id").alias("grp"), "n", "hashes"), "sets")
-    near = written(pivot_links(sets), "pivot-links")
-    groups = connected_components(near)
-    grouped = sets.drop("grp").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("grp", F.coalesce("component", "id"))
-    rest = remaining_links(written(grouped.select("id", "grp", "n", "hashes"), "grouped-sets"))
-    found = connected_components(near.union(rest))
+    chosen = written(likely_documents(signed, classes, spare).select(
+        F.col("id").alias("doc_id"), (F.col("common") / F.col("n_low")).alias("rank")), "likely")
+    chosen = checked_broadcast(chosen, 24)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left_semi")
+    sets = written(full_sets(texts).join(chosen, "doc_id").select(
+        F.col("doc_id").alias("id"), "n", "hashes", "rank"), "sets")
+    grouped = written(sets.join(families(sets).withColumnRenamed("node", "id"), "id", "left")
+                      .select("id", F.coalesce("component", "id").alias("grp"), "n", "hashes"), "grouped-sets")
+    found = connected_components(family_links(grouped).union(remaining_links(grouped)))
     named = (classes.join(found, F.col("rep") == F.col("node"), "left")
              .select(*key, "copies", F.coalesce("component", "rep").alias("component_id")))
     total = signed.count()

@@ -269,7 +269,7 @@ def family_links(sets: DataFrame) -> DataFrame:
 def remaining_links(sets: DataFrame) -> DataFrame:
     """Links between documents of different families."""
 
-    def lowest(spare: int) -> DataFrame:
+    def lowest(sets: DataFrame, spare: int) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 low = [np.frombuffer(s, np.int64)[:prefix(len(s) // 8, spare)] for s in batch.column(3).to_pylist()]
@@ -277,8 +277,10 @@ def remaining_links(sets: DataFrame) -> DataFrame:
 
         return sets.select("id", "grp", "n", "hashes").mapInArrow(cut, "id long, grp long, n long, low array<long>")
 
-    open_ = written(open_documents(lowest(20), 20), "open")
-    lists = lowest(0).join(open_, "id").select("id", "grp", "n", F.explode("low").alias("block"))
+    for spare in (20, 80, 80):  # a cheap test on few hashes first, then on all that are left
+        open_ = written(open_documents(lowest(sets, spare), spare), "open")
+        sets = written(sets.join(open_, "id"), "open-sets")
+    lists = lowest(sets, 0).select("id", "grp", "n", F.explode("low").alias("block"))
     weight = lists.groupBy("block", "grp").agg(F.sum("n").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
     blocks = (weight.groupBy("block").agg(F.sum("size").alias("size"), F.sum("who").alias("who"), F.max_by("grp", F.struct("size", "grp")).alias("host"),
                                           F.count("*").alias("groups")).filter("groups > 1"))

@@ -237,7 +237,8 @@ def in_blocks(members: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFra
     placed = members.join(blocks.select("block", parts.alias("parts")), "block").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     visits = F.when(F.col("query"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
     role = F.when(F.col("part") != F.col("own"), 2).otherwise(F.col("query").cast("int"))
-    return placed.withColumn("part", F.explode(visits)).select("block", "part", role.alias("role"), "id").join(sets.select("id", "hashes"), "id")
+    visits = written(placed.withColumn("part", F.explode(visits)).select("block", "part", role.alias("role"), "id"), "visits")
+    return sets.select("id", "hashes").join(checked_broadcast(visits, 40), "id")
 
 
 def families(sets: DataFrame) -> DataFrame:
@@ -279,7 +280,7 @@ def remaining_links(sets: DataFrame) -> DataFrame:
 
     for spare in (20, 80, 80):  # a cheap test on few hashes first, then on all that are left
         open_ = written(open_documents(lowest(sets, spare), spare), "open")
-        sets = written(sets.join(open_, "id"), "open-sets")
+        sets = sets.join(checked_broadcast(open_, 16), "id")
     lists = lowest(sets, 0).select("id", "grp", "n", F.explode("low").alias("block"))
     weight = lists.groupBy("block", "grp").agg(F.sum("n").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
     blocks = (weight.groupBy("block").agg(F.sum("size").alias("size"), F.sum("who").alias("who"), F.max_by("grp", F.struct("size", "grp")).alias("host"),
@@ -309,8 +310,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left_semi")
     sets = written(full_sets(texts).join(chosen, "doc_id").select(
         F.col("doc_id").alias("id"), "n", "hashes", "rank"), "sets")
-    grouped = written(sets.join(families(sets).withColumnRenamed("node", "id"), "id", "left")
-                      .select("id", F.coalesce("component", "id").alias("grp"), "n", "hashes"), "grouped-sets")
+    family = checked_broadcast(written(families(sets).withColumnRenamed("node", "id"), "family"), 32)
+    grouped = sets.join(family, "id", "left").select("id", F.coalesce("component", "id").alias("grp"), "n", "hashes")
     found = connected_components(family_links(grouped).union(remaining_links(grouped)))
     named = (classes.join(found, F.col("rep") == F.col("node"), "left")
              .select(*key, "copies", F.coalesce("component", "rep").alias("component_id")))

@@ -281,13 +281,12 @@ def remaining_links(sets: DataFrame) -> DataFrame:
     for spare in (20, 80, 80):  # a cheap test on few hashes first, then on all that are left
         open_ = written(open_documents(lowest(sets, spare), spare), "open")
         sets = sets.join(checked_broadcast(open_, 16), "id")
-    lists = lowest(sets, 0).select("id", "grp", "n", F.explode("low").alias("block"))
-    weight = lists.groupBy("block", "grp").agg(F.sum("n").alias("size"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
-    blocks = (weight.groupBy("block").agg(F.sum("size").alias("size"), F.sum("who").alias("who"), F.max_by("grp", F.struct("size", "grp")).alias("host"),
-                                          F.count("*").alias("groups")).filter("groups > 1"))
-    blocks = written(blocks.groupBy("who", "size").agg(F.min(F.struct("block", "host")).alias("b")).select("b.*", "size"), "lists")
-    members = lists.join(blocks.select("block", "host"), "block").select("block", "id", (F.col("grp") != F.col("host")).alias("query"))
-    return block_links(in_blocks(members, blocks, sets))
+    lists = lowest(sets, 0).select("id", "grp", "n", F.explode("low").alias("h"))
+    hosts = (lists.groupBy("h", "grp").agg(F.count("*").alias("docs")).groupBy("h")
+             .agg(F.max_by("grp", F.struct("docs", "grp")).alias("block"), F.count("*").alias("groups")).filter("groups > 1"))
+    members = written(lists.join(hosts, "h").select("block", "id", "n", (F.col("grp") != F.col("block")).alias("query")).distinct(), "members")
+    blocks = members.groupBy("block").agg(F.sum("n").alias("size"))
+    return block_links(in_blocks(members.drop("n"), blocks, sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -212,7 +212,6 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     hot = np.array([r["phrase"] for r in places.filter(F.col("n") > total * HOT_SHARE).select("phrase").collect()], np.int64).view(np.uint64)
     recurring = (join_groups(single, places, ["phrase"], "n", total, "doc_id").filter("n is not null")
                  .groupBy("doc_id").agg(F.collect_set("phrase").alias("recurring")))
-    recurring = checked_broadcast(written(recurring, "recurring"), F.size("recurring") * 8 + 32)
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(recurring, "doc_id").select("doc_id", "text", "recurring")
     pieces = written(stretches(texts, hot, window), "stretches")
     spans = written(recurring_spans(pieces, window), "spans")
@@ -246,9 +245,7 @@ def remove_repeated_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
                                              ["doc_id", "n_words", "n_removed", "text"])
 
-    spans = written(repeated_spans(docs, window), "document-spans")
-    spans = checked_broadcast(spans, F.size("spans") * 32 + 32)
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    joined = docs.select(F.col("doc_id").cast("long"), "text").join(repeated_spans(docs, window), "doc_id", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 

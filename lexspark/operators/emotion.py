@@ -14,6 +14,7 @@ to the texts, so the join never multiplies rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -28,16 +29,19 @@ FALLBACK = "neutral"
 NO_LABEL = "unknown"
 LABEL_SCHEMA = "label string, score double"
 
-_MODELS: dict[int, object] = {}
+# Scorers of this Python worker by their token, the latest few of them.
+_MODELS: dict[str, object] = {}
+KEPT_MODELS = 4
 
 
-def _model(factory: Callable[[], object]):
-    key = id(factory)
-    m = _MODELS.get(key)
-    if m is None:
-        m = factory()
-        _MODELS[key] = m
-    return m
+def _model(token: str, factory: Callable[[], object]):
+    """The scorer named by ``token``, which is made on the driver for each use
+    of ``classify_text``: a worker sees a new factory object in every task."""
+    if token not in _MODELS:
+        while len(_MODELS) >= KEPT_MODELS:
+            _MODELS.pop(next(iter(_MODELS)))
+        _MODELS[token] = factory()
+    return _MODELS[token]
 
 
 def classify_text(df: DataFrame, col: str, make_scorer: Callable[[], Callable[[pd.Series], pd.DataFrame]],
@@ -50,10 +54,11 @@ def classify_text(df: DataFrame, col: str, make_scorer: Callable[[], Callable[[p
     """
 
     ship_package(df.sparkSession)
+    token = uuid.uuid4().hex
 
     @pandas_udf(LABEL_SCHEMA)
     def _score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = _model(make_scorer)
+        scorer = _model(token, make_scorer)
         for texts in batches:
             res = scorer(texts.fillna(""))
             yield pd.DataFrame({"label": res["label"].astype(object), "score": res["score"].astype(float)})

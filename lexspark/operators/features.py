@@ -105,6 +105,6 @@ def class_profile(weights: DataFrame, words: DataFrame, top_n: int = 10) -> Data
     sums = weights.groupBy("language", "ngram").agg(F.sum("weight").alias("_s"))
     means = sums.join(F.broadcast(sizes), "language").select(
         "language", "ngram", (F.col("_s") / F.col("_n")).alias("mean_weight"))
-    w = Window.partitionBy("language").orderBy(F.desc("mean_weight"), F.asc("ngram"))
+    w = Window.partitionBy("language").orderBy(F.desc(F.round("mean_weight", 12)), F.asc("ngram"))
     ranked = means.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     return ranked.select("language", F.col("rank").cast("int").alias("rank"), "ngram", "mean_weight")

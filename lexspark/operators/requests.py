@@ -79,16 +79,17 @@ def ingest(requests: DataFrame, key: str, target: str, day_col: str | None = Non
     rows are appended as one atomic job commit; nothing is deleted. Returns
     the table as read back.
 
-    With ``day_col`` the table is partitioned by the day of that timestamp.
+    With ``day_col`` the table is partitioned by the UTC day of that timestamp.
     A redelivery repeats the whole row, so a key always lands on the same
     day, and the check for existing keys reads only the days present in the
     batch (a calendar-bounded list used as a partition filter), not the
     whole history.
     """
     spark = requests.sparkSession
+    utc_day = F.expr(f"date_from_unix_date(cast(floor(unix_micros({day_col}) / 86400000000) as int))")
     batch = landed(requests, key)
     if day_col:
-        batch = batch.withColumn(DAY, F.to_date(day_col))
+        batch = batch.withColumn(DAY, utc_day)
     match = [key, DAY] if day_col else [key]
     try:
         existing = spark.read.parquet(target)
@@ -101,7 +102,7 @@ def ingest(requests: DataFrame, key: str, target: str, day_col: str | None = Non
     else:
         keys = existing.select(*match)
         if day_col:
-            days = [r[0] for r in batch.select(DAY).distinct().collect()]
+            days = [r[0] for r in requests.select(utc_day).distinct().collect()]
             on_days = F.col(DAY).isin([d for d in days if d is not None])
             if None in days:
                 on_days = on_days | F.col(DAY).isNull()

@@ -41,7 +41,7 @@ from lexspark.plans.pipeline import (
     table,
     training_set,
 )
-from lexspark.session import input_tag, is_directory, job_dir, run_dir
+from lexspark.session import fingerprint, input_tag, is_directory, job_dir, path_exists, publish, run_dir
 from lexspark.sources import model_store, sinks
 
 # ---------------------------------------------------------------- dictionary
@@ -270,20 +270,18 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stand-in predictions as CSV and return the file read back."""
     out = run_dir(spark, "predictions")
     pred, _ = _stand_in_predictions(spark, data_dir)
-    sinks.write_predictions_csv(pred, f"{out}/classified_loanwords.csv")
-    return sinks.read_predictions_csv(spark, f"{out}/classified_loanwords.csv")
+    sinks.write_predictions_csv(pred, f"{out}/test_predictions.csv")
+    return sinks.read_predictions_csv(spark, f"{out}/test_predictions.csv")
 
 
 def list_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes with display metadata; a class without a styles row is an error."""
     classes = training_set(spark, data_dir).classes
     styles = table(spark, data_dir, "class_styles")
-    j = classes.join(styles, "language", "left")
-    return j.select(
-        "label", "language",
-        F.when(F.col("color").isNull(), F.raise_error(F.concat(
-            F.lit("class without display metadata: "), F.col("language")))).otherwise(F.col("iso2")).alias("iso2"),
-        "country", "color")
+    missing = [r["language"] for r in classes.join(styles, "language", "left_anti").collect()]
+    if missing:
+        raise ValueError(f"classes without display metadata: {missing}")
+    return classes.join(styles, "language").select("label", "language", "iso2", "country", "color")
 
 
 # ------------------------------------------------------------------------ svm
@@ -331,7 +329,7 @@ def top_features(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFra
     fz = features(ts)
     model, _ = fit_svm(fz, _split(ts).checkpoint(eager=True))
     coef = model.coef_table().where(F.col("ngram").isNotNull())
-    w = Window.partitionBy("label").orderBy(F.desc("coef"), F.asc("ngram"))
+    w = Window.partitionBy("label").orderBy(F.desc(F.round("coef", 12)), F.asc("ngram"))
     ranked = coef.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     return ranked.select(F.element_at(class_names(model), F.col("label") + 1).alias("language"),
                          F.col("rank").cast("int").alias("rank"), "ngram", "coef")
@@ -367,7 +365,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, fit_on: str = "all")
     s = decision_scores(model, test, WORD_KEY, "word")
     scored = test.join(s, WORD_KEY, "left").withColumn("pred", best_label(F.col("scores")))
     pred = metrics.prediction_table(scored, model.names).checkpoint(eager=True)
-    sinks.write_predictions_csv(pred, f"{out}/classified_loanwords.csv")
+    sinks.write_predictions_csv(pred, f"{out}/test_predictions.csv")
     metrics.accuracy(pred).write.parquet(f"{out}/accuracy")
     metrics.classification_report(pred).write.parquet(f"{out}/report")
     metrics.confusion_matrix(pred).write.parquet(f"{out}/confusion")
@@ -463,22 +461,44 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.score_requests(model, table(spark, data_dir, "word_requests"), styles)
 
 
+def score_with_trained_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the word requests with the trained SVM, restored from
+    ``model_path``. If no model is saved there, it is trained and saved first;
+    by default the path is tied to the content of the training input."""
+    inputs = [f"{data_dir}/{name}.parquet" for name in ("lexicon_lines", "lang_names")]
+    path = model_path or job_dir(spark, "models", f"svm-{fingerprint(spark, *inputs)}")
+    if not path_exists(spark, path):
+        ts = training_set(spark, data_dir)
+        model, _ = fit_svm(features(ts), _split(ts).checkpoint(eager=True))
+        publish(spark, lambda folder: model_store.save_model(model, folder), path)
+    model = model_store.load_model(spark, path)
+    styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
+    return service.score_requests(model, table(spark, data_dir, "word_requests"), styles)
+
+
+# Files in one micro-batch of the scoring stream.
+STREAM_FILES = 64
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the word requests as a stream into a keyed sink, and return
-    the sink's content."""
+    """Score the word requests as a stream into a keyed sink, and return the
+    sink's content. A rerun on the same input and model resumes: it scores only
+    files that no earlier run has."""
     from lexspark.streaming.scoring import read_sink, run_scoring_stream
 
     model = stand_in(spark, data_dir)
     styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
-    out = run_dir(spark, "stream")
+    tag = fingerprint(spark, f"{data_dir}/lexicon_lines.parquet")  # the model is fitted on these lines
+    out = job_dir(spark, "streams", f"word_requests-{input_tag(data_dir)}-{tag}")
     schema = table(spark, data_dir, "word_requests").schema
     source = f"{data_dir.rstrip('/')}/word_requests.parquet"
     if is_directory(spark, source):
         q = run_scoring_stream(spark, model, styles, source, schema, f"{out}/sink", f"{out}/checkpoint",
-                               available_now=True)
+                               available_now=True, max_files_per_trigger=STREAM_FILES)
     else:
         q = run_scoring_stream(spark, model, styles, data_dir.rstrip("/"), schema, f"{out}/sink",
-                               f"{out}/checkpoint", available_now=True, path_glob="word_requests.parquet")
+                               f"{out}/checkpoint", available_now=True, path_glob="word_requests.parquet",
+                               max_files_per_trigger=STREAM_FILES)
     q.awaitTermination()
     return read_sink(spark, f"{out}/sink")
 

@@ -280,7 +280,7 @@ CLASS_NGRAM_PROFILE_SQL = _TRAIN + """
 , means AS (
   SELECT c.language, s.ngram, s.s / n.n AS mean_weight
   FROM centroid_sums s JOIN classes c USING (label) JOIN class_n n USING (label))
-SELECT language, (row_number() OVER (PARTITION BY language ORDER BY mean_weight DESC, ngram))::INT AS rank,
+SELECT language, (row_number() OVER (PARTITION BY language ORDER BY round(mean_weight, 12) DESC, ngram))::INT AS rank,
        ngram, mean_weight
 FROM means QUALIFY rank <= 10"""
 

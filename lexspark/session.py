@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_CONFIGURED: dict[int, str] = {}
+_CONFIGURED: dict[str, str] = {}
 
 # Row limit under which a derived table may be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -28,7 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
     temporary folder is created and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _CONFIGURED:
         return _CONFIGURED[key]
     d = sc.getConf().get("spark.checkpoint.dir", None)
@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             d = None
     if not d:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="lexspark-")
     d = d.rstrip("/")
     sc.setCheckpointDir(d + "/rdd")
@@ -72,7 +74,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if n <= max_rows else df
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -88,7 +90,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     base = shared_dir(spark)
     local = base.startswith("file:") or "://" not in base
@@ -109,7 +111,7 @@ def ship_package(spark: SparkSession) -> None:
             with open(path, "wb") as fh:
                 fh.write(data)
         sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -9,10 +9,10 @@ Exactly-once output:
 
 * progress and dedup state live in the checkpoint, so a restarted query
   resumes where it stopped and never re-emits a request it has seen;
-* each micro-batch writes one folder named by its batch id and is skipped
-  when that folder is already committed (has ``_SUCCESS``), so a replayed
-  batch adds nothing;
-* :func:`read_sink` reads the committed folders, one row per request.
+* each attempt at a micro-batch writes a folder of its own under the batch id,
+  and a batch with a committed attempt (one with ``_SUCCESS``) is skipped, so
+  a replayed batch adds nothing;
+* :func:`read_sink` reads the committed attempts, one row per request.
 
 State size: exact deduplication keeps every seen ``request_id``, so the
 state grows with the stream. It is kept in the RocksDB state store (on local
@@ -24,6 +24,8 @@ exactness: with it, copies are only matched within that delay of
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -35,20 +37,19 @@ from lexspark.plans import service
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def committed(spark: SparkSession, sink: str, batch_id: int | str = "*") -> list[str]:
+    """Folders of the attempts that were written in full."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    p = jvm.org.apache.hadoop.fs.Path(f"{sink}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [f.getPath().getParent().toString() for f in found or ()]
 
 
 def scoring_batch(model: LinearModel, styles: list[dict], sink: str):
     """The ``foreachBatch`` function: score one micro-batch into its folder."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink}/batch_id={batch_id}"
-        spark = batch.sparkSession
-        if _exists(spark, f"{target}/_SUCCESS"):
+        if committed(batch.sparkSession, sink, batch_id):
             return
         # The stream has already merged redeliveries: one row per request.
         # The scorer reads the batch twice (distinct words, then the join
@@ -56,7 +57,7 @@ def scoring_batch(model: LinearModel, styles: list[dict], sink: str):
         batch.persist()
         try:
             scored = service.score_requests(model, batch, styles, unique_keys=True)
-            scored.write.mode("append").parquet(target)
+            scored.write.parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
         finally:
             batch.unpersist()
 
@@ -97,5 +98,4 @@ def run_scoring_stream(spark: SparkSession, model: LinearModel, styles: list[dic
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The scored requests of a sink, one row per request."""
-    df = spark.read.parquet(sink)
-    return df.drop("batch_id").dropDuplicates(["request_id"])
+    return spark.read.parquet(*committed(spark, sink)).dropDuplicates(["request_id"])

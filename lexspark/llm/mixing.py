@@ -166,7 +166,7 @@ def mix_shares(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 42)
     lead = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     end = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
     slots = draw_slots(docs.sparkSession, shares, block_words, seed=seed).select("sid", "block", "n_words")
-    taken = F.greatest(F.least(end, F.col("n_words")) - lead, F.lit(0))
+    taken = F.greatest(F.least(end, F.coalesce("n_words", F.lit(0))) - lead, F.lit(0))  # blocks that are never drawn have no n_words
     return (pieces.join(slots, ["sid", "block"], "left")
             .groupBy("sid", "bin", "place", "doc_id", "size", "source_size", "target")
             .agg(F.coalesce(F.sum(taken), F.lit(0)).cast("long").alias("taken"))

@@ -75,19 +75,23 @@ def keyword_labels(df: DataFrame, col: str, rules: Sequence[tuple[str, Sequence[
                    out: str = "raw_label") -> DataFrame:
     """Add ``out``: the label with most keyword hits among its tokens, ties to
     the earlier rule; no hit gives 'unknown'. ``rules`` is an ordered list of
-    (label, keywords)."""
-    tokens = keyword_tokens(F.col(col))
+    (label, keywords). The text is split once, and only its keywords are kept
+    for counting."""
+    keywords = sorted({w for _, kw in rules for w in kw})
 
     def hits(kw):
         words = list(kw)
-        return F.size(F.filter(tokens, lambda t: t.isin(words)))
+        return F.size(F.filter("_keywords", lambda t: t.isin(words)))
 
     scored = [
         F.struct(hits(kw).alias("hits"),
                  F.lit(-i).alias("order"), F.lit(label).alias("label"))
         for i, (label, kw) in enumerate(rules)]
-    best = F.array_max(F.array(*scored))
-    return df.withColumn(out, F.when(best["hits"] > 0, best["label"]).otherwise(F.lit(NO_LABEL)))
+    best = F.col("_best")
+    return (df.withColumn("_keywords", F.filter(keyword_tokens(F.col(col)), lambda t: t.isin(keywords)))
+            .withColumn("_best", F.array_max(F.array(*scored)))
+            .withColumn(out, F.when(best["hits"] > 0, best["label"]).otherwise(F.lit(NO_LABEL)))
+            .drop("_keywords", "_best"))
 
 
 def keyword_scorer(rules: Sequence[tuple[str, Sequence[str]]]) -> Callable[[], Callable[[pd.Series], pd.DataFrame]]:

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 _CONFIGURED: dict[str, str] = {}
 
+# Raise this when a staged table's rows or columns change for the same input.
+STAGED_FORMAT = 2
+
 # Row limit under which a derived table may be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -127,8 +130,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """Stable tag of the current content of input files: their names, sizes
-    and modification times. A changed input gets a new tag."""
-    parts = []
+    and modification times. A changed input gets a new tag, and so does a new
+    STAGED_FORMAT, so tables staged by older code are not read."""
+    parts = [f"format {STAGED_FORMAT}"]
     for path in paths:
         fs, p = _hadoop_path(spark, path)
         it = fs.listFiles(p, True)

@@ -23,13 +23,14 @@ How it scales:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lexspark.session import job_dir
 
 ENTRY_OPEN = r"^\s*<entry(\s[^>]*)?>"
 ENTRY_CLOSE = r"</entry>\s*$"
+COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 
 # The five entities predefined by XML; every other named reference is read as
 # its bare name.
@@ -58,26 +59,49 @@ ENTRY_SCHEMA = (
 )
 
 
+def _earlier_buckets() -> WindowSpec:
+    return Window.partitionBy("src_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def markup_lines(lines: DataFrame, bucket_lines: int) -> DataFrame:
+    """``src_file, _bucket, line_no, line, markup``, where ``markup`` is the
+    line without its comments, also those that began on an earlier line."""
+    line = F.col("line")
+    after_open = F.length(F.substring_index(line, "<!--", -1))
+    after_close = F.length(F.substring_index(line, "-->", -1))
+    # A line's last comment mark decides how the next line starts: odd means inside a comment.
+    mark = F.when(after_open != after_close, F.col("line_no") * 2 + (after_open < after_close).cast("long"))
+    base = lines.select("src_file", "line_no", "line").withColumn(
+        "_bucket", F.expr(f"line_no div {int(bucket_lines)}")).withColumn("_mark", mark)
+    carry = base.groupBy("src_file", "_bucket").agg(F.max("_mark").alias("_last")).select(
+        "src_file", "_bucket", F.max("_last").over(_earlier_buckets()).alias("_carried"))
+    w = Window.partitionBy("src_file", "_bucket").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.coalesce(F.greatest(F.max("_mark").over(w), F.col("_carried")), F.lit(0)) % 2 == 1
+    whole = F.when(F.col("_inside"), F.concat(F.lit("<!--"), line)).otherwise(line)
+    return (base.join(carry, ["src_file", "_bucket"], "left").withColumn("_inside", inside)
+            .select("src_file", "_bucket", "line_no", "line",
+                    F.when(F.col("_inside") | line.contains("<!--"), F.regexp_replace(whole, COMMENT, ""))
+                    .otherwise(line).alias("markup")))
+
+
 def assign_entries(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
     """Tag each line inside an ``<entry>`` element with ``entry_line``, the
-    line number of the element's opening line; other lines are dropped.
+    line number of the element's opening line; other lines are dropped. An
+    element inside a comment is no entry.
 
     Output: ``src_file, entry_line, line_no, line``.
     """
-    base = lines.select("src_file", "line_no", "line").withColumn(
-        "_bucket", F.expr(f"line_no div {int(bucket_lines)}"))
-    opens = F.when(F.col("line").rlike(ENTRY_OPEN), F.col("line_no"))
-    closes = F.when(F.col("line").rlike(ENTRY_CLOSE), F.col("line_no"))
+    base = markup_lines(lines, bucket_lines)
+    opens = F.when(F.col("markup").rlike(ENTRY_OPEN), F.col("line_no"))
+    closes = F.when(F.col("markup").rlike(ENTRY_CLOSE), F.col("line_no"))
 
     # Per bucket, the last opening and closing line; carried into later buckets.
     summary = base.groupBy("src_file", "_bucket").agg(
         F.max(opens).alias("_bo"), F.max(closes).alias("_bc"))
-    before = Window.partitionBy("src_file").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
     carry = summary.select(
         "src_file", "_bucket",
-        F.max("_bo").over(before).alias("_co"),
-        F.max("_bc").over(before).alias("_cc"))
+        F.max("_bo").over(_earlier_buckets()).alias("_co"),
+        F.max("_bc").over(_earlier_buckets()).alias("_cc"))
 
     w = Window.partitionBy("src_file", "_bucket").orderBy("line_no")
     scanned = base.select(
@@ -111,8 +135,10 @@ def _unmark(c):
 
 def parse_entries(texts: DataFrame) -> DataFrame:
     """Parse entry texts into nested rows of :data:`ENTRY_SCHEMA`."""
+    # The opening line may start with the end of a comment.
+    markup = F.regexp_replace(F.regexp_replace("raw", COMMENT, ""), r"^.*?-->(?=\s*<entry)", "")
     prepared = F.regexp_replace(
-        F.regexp_replace("raw", _ENTITY, "$1"), _WS_ONLY, "<$1$2>" + _WS_MARK + "$3</$1>")
+        F.regexp_replace(markup, _ENTITY, "$1"), _WS_ONLY, "<$1$2>" + _WS_MARK + "$3</$1>")
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
             "ignoreSurroundingSpaces": "false"}
     parsed = texts.withColumn("_x", F.from_xml(prepared, _XML_SCHEMA, opts))

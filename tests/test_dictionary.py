@@ -82,6 +82,34 @@ def test_same_rows_under_any_bucketing(spark):
         assert sorted(map(repr, read_dictionary(lines(spark), bucket_lines=b).collect())) == base
 
 
+def test_comments_hide_text_and_entries(spark):
+    # Made up for the test: comments inside a text, over several lines, and around an entry.
+    text = """<lexicon>
+<!-- hidden
+<entry><ent_seq>1</ent_seq></entry>
+<entry>
+--> <entry><ent_seq>2</ent_seq><sense><gloss>a<!-- c -->b</gloss></sense>
+<!-- </entry>
+still hidden --><sense><gloss>second</gloss></sense>
+</entry> <!-- after
+<entry><ent_seq>3</ent_seq></entry> -->
+<entry><ent_seq>4</ent_seq></entry>
+</lexicon>"""
+    for bucket in (1, 3, 1 << 17):
+        ent = read_dictionary(lines(spark, text), bucket_lines=bucket).orderBy("entry_line").collect()
+        assert [(r["ent_seq"], r["entry_line"], r["corrupt"]) for r in ent] == [(2, 5, False), (4, 10, False)]
+        assert [s["glosses"][0]["text"] for s in ent[0]["senses"]] == ["ab", "second"]
+
+
+def test_staged_format_is_part_of_the_fingerprint(spark, tmp_path, monkeypatch):
+    from lexspark import session
+
+    (tmp_path / "rows.txt").write_text("x")
+    before = session.fingerprint(spark, str(tmp_path))
+    monkeypatch.setattr(session, "STAGED_FORMAT", session.STAGED_FORMAT + 1)
+    assert session.fingerprint(spark, str(tmp_path)) != before
+
+
 def test_same_rows_when_lines_are_shuffled_across_partitions(spark):
     base = sorted(map(repr, read_dictionary(lines(spark)).collect()))
     shuffled = lines(spark).repartition(5).orderBy(F.rand(7))

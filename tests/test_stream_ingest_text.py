@@ -92,3 +92,14 @@ def test_labels_normalise_and_recommend(spark):
     assert [t["title"] for t in rec[1]["music_list"]] == ["A", "B"] and rec[1]["loanwords"] == []
     assert rec[2]["music_list"] == [] and rec[2]["loanwords"][0]["katakana"] == "ナミダ"
     assert [t["title"] for t in rec[4]["music_list"]] == ["N"]
+
+
+def test_keyword_labels_split_each_text_once(spark):
+    from lexspark.operators.emotion import keyword_labels
+
+    rules = [("joy", ("happy", "glad")), ("fear", ("afraid",))]
+    texts = spark.createDataFrame([(1, "Glad, happy; afraid"), (2, "afraid glad"), (3, ""), (4, None), (5, "AFRAID")], "id int, text string")
+    out = keyword_labels(texts, "text", rules)
+    assert {r["id"]: r["raw_label"] for r in out.collect()} == {1: "joy", 2: "joy", 3: "unknown", 4: "unknown", 5: "fear"}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1

@@ -153,8 +153,9 @@ LOANWORD_TYPE = "array<struct<katakana:string,meaning:string,language:string,iso
 def recommend_by_label(df: DataFrame, lists: DataFrame, col: str = "emotion") -> DataFrame:
     """Attach ``music_list`` and ``loanwords`` of each row's emotion ([] if
     the emotion has none). ``lists`` is :func:`playlists` output, one row per
-    emotion; it is broadcast after a row count."""
-    small = broadcast_if_small(lists.withColumnRenamed("emotion", "_e"), max_rows=100_000)
+    emotion; it is broadcast after a check of its size."""
+    small = broadcast_if_small(lists.withColumnRenamed("emotion", "_e"),
+                               F.octet_length(F.to_json(F.struct("music_list", "loanwords"))))
     j = df.join(small, F.col(col) == F.col("_e"), "left")
     return j.select(
         *df.columns,

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from lexspark.functions.ngrams import char_wb_ngrams
 from lexspark.session import broadcast_if_small
 
+# Bytes of a vocabulary row in a broadcast table: the n-gram, its number and idf.
+TERM_BYTES = 64
+
 
 @dataclass(frozen=True)
 class NgramSpec:
@@ -84,14 +87,14 @@ def fit_vocabulary(rows: DataFrame, key: list[str], text: str = "word",
 
 def tfidf(counts: DataFrame, vocab: DataFrame, key: list[str], keep: list[str] | None = None,
           vocab_rows: int | None = None) -> DataFrame:
-    """L2-normalised TF-IDF weights ``*key, *keep, ngram, weight`` from term
+    """L2-normalised TF-IDF weights ``*key, *keep, ngram, feature_id, weight`` from term
     counts; n-grams outside the vocabulary are dropped before the norm."""
     keep = keep or []
-    v = broadcast_if_small(vocab.select("ngram", "idf"), n_rows=vocab_rows)
+    v = broadcast_if_small(vocab.select("ngram", "feature_id", "idf"), TERM_BYTES, vocab_rows)
     raw = counts.join(v, "ngram", "inner").select(
-        *key, *keep, "ngram", ((F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")).alias("_w"))
+        *key, *keep, "ngram", "feature_id", ((F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")).alias("_w"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*key)))
-    return raw.select(*key, *keep, "ngram", (F.col("_w") / norm).alias("weight"))
+    return raw.select(*key, *keep, "ngram", "feature_id", (F.col("_w") / norm).alias("weight"))
 
 
 def class_profile(weights: DataFrame, words: DataFrame, top_n: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ model; the K class names and intercepts are kept on the driver and enter the
 plans as literals.
 
 Scoring a table of texts: the texts are hash-partitioned by key, exploded to
-n-gram counts, joined to the model's term table (broadcast when its row count
+n-gram counts, joined to the model's term table (broadcast when its size
 is under the limit, shuffled otherwise), and summed per key:
 
     score_k = (sum_g w_g coef(k, g)) / ||w|| + b_k,   w_g = (1 + ln tf_g) idf_g.
@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexspark.operators.features import NgramSpec, term_counts
+from lexspark.operators.features import TERM_BYTES, NgramSpec, term_counts
 from lexspark.session import broadcast_if_small
 
 STYLE_FIELDS = ("country", "iso2", "color")
@@ -104,7 +104,7 @@ def decision_scores(model: LinearModel, texts: DataFrame, key: list[str] | None
     """
     key = key or ["word"]
     counts = term_counts(texts, key, text, model.spec)
-    t = broadcast_if_small(model.terms, n_rows=model.vocab_rows)
+    t = broadcast_if_small(model.terms, TERM_BYTES + 8 * model.k, model.vocab_rows)
     joined = counts.join(t, "ngram", "left")
     w = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")
     agg = joined.groupBy(*key).agg(

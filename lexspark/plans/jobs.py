@@ -292,7 +292,7 @@ def fit_svm(fz, train_side: DataFrame, C: float = 1.0, max_iter: int = 2000, tol
     weights_tbl = split.class_weights(train_side)
     cw = {r["label"]: float(r["weight"]) for r in weights_tbl.collect()}
     train_w = fz.weights.join(train_side.where(F.col("split") == "train").select(*WORD_KEY), WORD_KEY, "left_semi")
-    rows = sparse_rows(train_w, fz.vocab, WORD_KEY, "label").checkpoint(eager=True)
+    rows = sparse_rows(train_w, WORD_KEY, "label").checkpoint(eager=True)
     blocks = pack_features(rows)
     try:
         res = train_squared_hinge(blocks, len(fz.data.names), fz.vocab_rows, cw, C, max_iter, tol)

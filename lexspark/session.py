@@ -12,16 +12,16 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CONFIGURED: dict[str, str] = {}
 
 # Raise this when a staged table's rows or columns change for the same input.
-STAGED_FORMAT = 2
+STAGED_FORMAT = 3
 
-# Row limit under which a derived table may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Size up to which a derived table may be broadcast to every executor.
+BROADCAST_BYTES = 128 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -65,16 +65,19 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       n_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, row_bytes: int | Column, n_rows: int | None = None) -> DataFrame:
     """Hint a broadcast only when the table is proven small.
 
-    ``n_rows`` may pass a count that is already known; otherwise the table is
-    counted (callers pass persisted, aggregated tables). Beyond the limit the
-    table is returned unhinted and the join falls back to a shuffle join.
+    ``row_bytes`` is the size of a row: a number where all rows are alike, else
+    an expression that is summed over the table. ``n_rows`` may pass a count
+    that is already known. Beyond BROADCAST_BYTES the table is returned
+    unhinted and the join falls back to a shuffle join.
     """
-    n = df.count() if n_rows is None else n_rows
-    return F.broadcast(df) if n <= max_rows else df
+    if isinstance(row_bytes, int):
+        size = row_bytes * (df.count() if n_rows is None else n_rows)
+    else:
+        size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 _SHIPPED: set[str] = set()

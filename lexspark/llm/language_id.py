@@ -3,8 +3,10 @@
 A text is a vector of hashed byte n-gram counts, damped, weighted by IDF and
 scaled to unit length. Digits, symbols and line breaks count as word ends. Each language has several centroids, found by spherical
 k-means over its training texts, and a text takes the language of the closest
-one by cosine. A text is rejected when it is much further from its centroid
-than any training text of that language was.
+one by cosine. Short texts have low cosines, so a text is judged by the share
+of the highest cosine that its number of different n-grams allows. It is
+rejected when that share is far below the usual one of unseen texts of its
+language, which is measured on training texts left out of the k-means.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ BUCKETS = 4096
 CENTROIDS_PER_LANGUAGE = 4
 #: The classifier is fitted on at most this many texts of each language.
 SAMPLE_PER_LANGUAGE = 400
-#: A text is rejected below this share of the lowest training similarity.
-REJECT_SHARE = 0.25
+#: Each training text is left out of one of this many k-means runs.
+FOLDS = 4
+#: A text is rejected below REJECT_SHARE of this quantile of the left-out texts' closeness.
+LOW_QUANTILE = 0.02
+REJECT_SHARE = 0.45
 CHUNK = 1 << 20
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -49,7 +54,7 @@ def has_letter(text: bytes) -> bool:
 @dataclass(frozen=True)
 class LanguageModel:
     """Unit centroids (one row each), their languages, IDF weights, and the
-    similarity under which a text is rejected."""
+    closeness under which a text is rejected."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -64,11 +69,20 @@ class LanguageModel:
         """Language, score from 0 to 1 and rejection of each text."""
         if not texts or not self.languages:
             return [(UNKNOWN, 0.0, True)] * len(texts)
-        similar = self.vectors(np.stack([gram_counts(t) for t in texts])) @ self.centroids.T
-        best = similar.argmax(axis=1)
-        top = similar[np.arange(len(texts)), best]
-        return [(self.languages[b], float(min(max(s, 0.0), 1.0)), bool(s < self.floors[b])) if has_letter(t)
-                else (UNKNOWN, 0.0, True) for t, b, s in zip(texts, best, top)]
+        best, top, close = nearest(self.vectors(np.stack([gram_counts(t) for t in texts])), self.centroids)
+        return [(self.languages[b], float(min(max(s, 0.0), 1.0)), bool(c < self.floors[b])) if has_letter(t)
+                else (UNKNOWN, 0.0, True) for t, b, s, c in zip(texts, best, top, close)]
+
+
+def nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each unit vector: its closest centroid, their cosine, and its closeness,
+    the cosine as a share of the highest one that a vector with as many entries
+    can have with that centroid."""
+    similar = x @ centroids.T
+    best = similar.argmax(axis=1)
+    top = similar[np.arange(len(x)), best]
+    highest = np.sqrt(np.cumsum(np.sort(centroids ** 2, axis=1)[:, ::-1], axis=1))
+    return best, top, top / highest[best, np.maximum(np.count_nonzero(x, axis=1), 1) - 1]
 
 
 def spherical_kmeans(x: np.ndarray, k: int, seed: int = 0, rounds: int = 15) -> np.ndarray:
@@ -81,6 +95,17 @@ def spherical_kmeans(x: np.ndarray, k: int, seed: int = 0, rounds: int = 15) ->
     return centre
 
 
+def rejection_floor(x: np.ndarray) -> float:
+    """The closeness under which a text is rejected, from the training vectors of
+    its language. A single text says nothing about others, so it rejects none."""
+    x = np.unique(x, axis=0)
+    if len(x) < 2:
+        return 0.0
+    fold = np.arange(len(x)) % FOLDS
+    left_out = [nearest(x[fold == f], spherical_kmeans(x[fold != f], CENTROIDS_PER_LANGUAGE))[2] for f in set(fold)]
+    return REJECT_SHARE * float(np.quantile(np.concatenate(left_out), LOW_QUANTILE))
+
+
 def fit(train: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``train`` (doc_id, text, lang). Of each language, the
     ``per_language`` texts with the smallest hashed ids are used; rows without
@@ -112,7 +137,7 @@ def fit(train: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMo
         centre = spherical_kmeans(own, CENTROIDS_PER_LANGUAGE)
         centroids.append(centre)
         names += [str(name)] * len(centre)
-        floors += [REJECT_SHARE * float((own @ centre.T).max(axis=1).min())] * len(centre)
+        floors += [rejection_floor(own)] * len(centre)
     return LanguageModel(idf, np.concatenate(centroids), names, np.array(floors))
 
 

@@ -119,6 +119,22 @@ def test_held_out_accuracy(spark, data_root):
     assert scored.filter("predicted = quality").count() >= 0.9 * scored.count()
 
 
+def test_unknown_languages_are_rejected(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    held_out = language_id.identify_languages(spark, data).filter("held_out").collect()
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "text").collect()}
+    known = [r["rejected"] for r in held_out if any(map(str.isalpha, texts[r["doc_id"]]))]
+    assert len(known) > 100 and sum(known) <= 0.01 * len(known)
+    rng = random.Random(3)
+    letters = lambda n: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n))
+    # Made up for the test: random letters, and sentences in languages the tables do not hold.
+    foreign = [letters(20), letters(300), "人人生而自由，在尊严和权利上一律平等。", "Все люди рождаются свободными и равными в своем достоинстве.",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan."]
+    model = language_id.fit(spark.read.parquet(f"{data}/documents.parquet"))
+    assert all(rejected for _, _, rejected in model.predict([t.encode() for t in foreign]))
+
+
 def test_empty_tables(spark, docs):
     none, bench = docs.filter("false"), spark.createDataFrame([], "item_id long, text string")
     for df in (exact_dedup.duplicate_groups(none), line_dedup.drop_repeated_lines(none), ngram_join.near_duplicates(none),

@@ -1,10 +1,10 @@
 """Find licence texts and notices in documents.
 
 Licence notices are held as templates in a positional index from word to
-(template, position). For each document, the licence words with the highest
-IDF over the corpus are looked up first: where several of them keep the
-distances they have in a template, the template is aligned there and scored by
-the share of its word weight found in place. A label needs the template's key
+(template, position). Of each template, only the words with the highest IDF
+over the corpus are looked up, enough of them to miss no alignment:
+where several of them keep the distances they have in a template, the template
+is aligned there and scored by the share of its word weight found in place. A label needs the template's key
 phrase as well. Three short base phrases are located everywhere they stand.
 """
 
@@ -43,35 +43,47 @@ TEMPLATES = (
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
 )
-RAREST_WORDS = 12
 MIN_SHARE = 0.6
 
 
 class TemplateIndex:
     """Positional index of the templates, weighted by the corpus's IDF."""
 
-    def __init__(self, idf: dict[bytes, float], templates=TEMPLATES, rarest: int = RAREST_WORDS):
-        self.idf, self.rarest = idf, rarest
+    def __init__(self, idf: dict[bytes, float], templates=TEMPLATES):
+        self.idf = idf
         self.templates = [(label, key.encode().split(), text.encode().split()) for label, key, text in templates]
+        self.weight = [sum(idf.get(w, 1.0) for w in words) for _, _, words in self.templates]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for t, (_, _, words) in enumerate(self.templates):
-            for pos, word in enumerate(words):
-                self.postings[word].append((t, pos))
-        self.weight = [sum(idf.get(w, 1.0) for w in words) for _, _, words in self.templates]
+            for pos in self.anchors(t):
+                self.postings[words[pos]].append((t, pos))
         self.phrases = [(p.encode().split(), label) for p, label in BASE_PHRASES.items()]
+        self.known = {*self.postings, *(phrase[0] for phrase, _ in self.phrases)}
+
+    def anchors(self, t: int) -> list[int]:
+        """The places of a template's heaviest words, so many that an alignment with
+        MIN_SHARE of the weight in place always has two of them in place."""
+        weights = [self.idf.get(w, 1.0) for w in self.templates[t][2]]
+        order = sorted(range(len(weights)), key=lambda i: -weights[i])
+        rest = self.weight[t]
+        for n, i in enumerate(order, 1):
+            rest -= weights[i]
+            if rest + weights[order[0]] < 0.999 * MIN_SHARE * self.weight[t]:
+                return order[:n]
+        return order
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], set[str], float]:
         """Places of base phrases, labels of aligned templates, and the best score."""
         where: dict[bytes, list[int]] = defaultdict(list)
         for i, w in enumerate(words):
-            if w in self.postings:
+            if w in self.known:
                 where[w].append(i)
         base = [(i, label) for phrase, label in self.phrases for i in where.get(phrase[0], ())
                 if words[i:i + len(phrase)] == phrase]
         votes: Counter[tuple[int, int]] = Counter()
-        for w in sorted(where, key=lambda w: (-self.idf.get(w, 1.0), w))[:self.rarest]:
-            for t, pos in self.postings[w]:
-                votes.update((t, i - pos) for i in where[w])
+        for w, places in where.items():
+            for t, pos in self.postings.get(w, ()):
+                votes.update((t, i - pos) for i in places)
         labels, best = set(), 0.0
         for (t, start), n in votes.items():
             label, key, template = self.templates[t]

@@ -80,6 +80,16 @@ def test_licences(docs, texts):
     assert set(got[33][4].split(",")) <= set(got[33][5].split(",")) and all(0 <= r[6] <= 1 for r in got.values())
 
 
+def test_all_notices_of_a_text_are_found():
+    mit = license_scan.TEMPLATES[1][2]
+    rare = {w.encode(): 3.0 for w in mit.split()}
+    for idf in (rare, {}):
+        _, labels, _ = license_scan.TemplateIndex(idf).scan(f"{mit} licensed under cc by nc 4 0".encode().split())
+        assert {"mit", "cc-by-nc"} <= labels
+        words = " . ".join(notice for _, _, notice in license_scan.TEMPLATES).encode().split()
+        assert license_scan.TemplateIndex(idf).scan(words)[1] == {label for label, _, _ in license_scan.TEMPLATES}
+
+
 def test_mix_meets_its_targets(docs, texts):
     rows = mixing.mix_shares(docs, block_words=64).collect()
     sizes = {i: len((t or "").split()) for i, t in texts.items()}

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm.common import join_groups, written
+from lexspark.llm.common import join_groups, with_row_ids, written
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -55,9 +55,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` without the rows whose text is a copy of a kept row's text."""
-    gone = duplicate_groups(docs, keep=keep).filter("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """One row of ``docs`` for every text, also where rows repeat or have no doc_id."""
+    rows = with_row_ids(docs, keep)
+    gone = duplicate_groups(rows, "_row", keep=keep).filter("not kept").select(F.col("doc_id").alias("_gone"))
+    return rows.join(gone, rows["_row"] == gone["_gone"], "left_anti").drop("_row")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm.common import checked_broadcast, join_groups, python_ready, text_bytes, written
+from lexspark.llm.common import checked_broadcast, join_groups, python_ready, text_bytes, with_row_ids, written
 from lexspark.llm.components import connected_components
 from lexspark.llm.wordhash import hashed_words, mix, runs_of
 
@@ -320,9 +320,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, the smallest doc_id."""
-    gone = near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """``docs`` with one row of each component, that of the smallest doc_id, also
+    where rows repeat or have no doc_id."""
+    rows = with_row_ids(docs)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    gone = found.filter("doc_id != component_id").select(F.col("doc_id").alias("_gone"))
+    return rows.join(gone, rows["_row"] == gone["_gone"], "left_anti").drop("_row")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

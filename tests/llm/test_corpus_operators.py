@@ -145,6 +145,16 @@ def test_unknown_languages_are_rejected(spark, data_root):
     assert all(rejected for _, _, rejected in model.predict([t.encode() for t in foreign]))
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_an_id(spark):
+    a, b = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    rows = spark.createDataFrame([(2, a), (2, a), (1, a), (2, b), (None, b), (None, "c"), (None, "c"), (None, None)], "doc_id long, text string")
+    for keep, first in (("smallest", 1), ("largest", 2)):
+        got = sorted(map(tuple, exact_dedup.drop_copies(rows, keep).collect()), key=str)
+        assert got == sorted([(first, a), (2, b), (None, "c"), (None, None)], key=str)
+    near = spark.createDataFrame([(3, a), (3, a + " x"), (None, a + " y"), (None, b), (None, b + " z")], "doc_id long, text string")
+    assert sorted((r["doc_id"] or 0, r["text"][0]) for r in ngram_join.drop_near_duplicates(near).collect()) == [(0, "v"), (3, "w")]
+
+
 def test_empty_tables(spark, docs):
     none, bench = docs.filter("false"), spark.createDataFrame([], "item_id long, text string")
     for df in (exact_dedup.duplicate_groups(none), line_dedup.drop_repeated_lines(none), ngram_join.near_duplicates(none),

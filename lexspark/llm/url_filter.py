@@ -1,6 +1,6 @@
 """Filter pages by URL: domain rules first, then a weighted vocabulary.
 
-An Aho-Corasick automaton finds vocabulary terms in host and path. A term only
+An Aho-Corasick automaton finds vocabulary terms in the whole url. A term only
 counts where it stands alone, that is, with no letter or digit on either side.
 One strict term, or several different soft terms, block the page.
 """
@@ -75,8 +75,8 @@ def judge_urls(pages: DataFrame, rules=RULES, strict: tuple[str, ...] = STRICT_T
     verdict, n_strict and n_soft.
 
     A fitting rule decides; otherwise one strict term or ``min_soft`` different
-    soft terms block. A null or odd url has an empty host and path, fits no rule
-    and is allowed. Repeated rows are judged alike; other columns are not read.
+    soft terms block, wherever in the url they stand. A url without ``://`` has an
+    empty host and path and fits no rule; a null one is allowed. Repeated rows are judged alike; other columns are not read.
     """
 
     @F.pandas_udf("n_strict int, n_soft int")
@@ -87,8 +87,8 @@ def judge_urls(pages: DataFrame, rules=RULES, strict: tuple[str, ...] = STRICT_T
 
     python_ready(pages.sparkSession)
     host, path = url_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = parts.withColumn("hits", count_terms(F.concat("host", "path"))).withColumn(
+    parts = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
+    judged = parts.withColumn("hits", count_terms("url")).withColumn(
         "matched", matching_rule(F.col("host"), F.col("path"), rules))
     bad = (F.col("hits.n_strict") > 0) | (F.col("hits.n_soft") >= min_soft)
     verdict = F.coalesce(F.col("matched.verdict"), F.when(bad, "block").otherwise("allow"))

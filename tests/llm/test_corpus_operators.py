@@ -111,12 +111,14 @@ def test_targets_share_the_excess():
 
 def test_urls(spark):
     urls = ["https://a.NET/x", "http://example.net/en/1", "http://x.example.com/de/1?q", "http://a.org/fr/", "http://casino.org/de",
-            "http://free-pills.io", "http://free.io", "http://carefree.io/wins", None, "no scheme", "http://net", "http://xnet/a"]
+            "http://free-pills.io", "http://free.io", "http://carefree.io/wins", None, "no scheme", "http://net", "http://xnet/a",
+            "http://a.com/?q=casino", "http://a.com/#free-pills", "casino.com/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages).collect()}
     assert got == {0: ("net/", "block"), 1: ("example.net/en/", "allow"), 2: ("example.com/de/", "block"), 3: ("org/fr/", "allow"),
                    4: (None, "block"), 5: (None, "block"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: (None, "allow"),
-                   10: (None, "allow"), 11: (None, "allow")}
+                   10: (None, "allow"), 11: (None, "allow"),
+                   12: (None, "block"), 13: (None, "block"), 14: (None, "block")}
 
 
 def test_held_out_accuracy(spark, data_root):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexspark.llm.common import written
-from lexspark.llm.decontamination import benchmark_matches
+from lexspark.llm.decontamination import WINDOW, benchmark_matches
 from lexspark.llm.exact_dedup import drop_copies
 from lexspark.llm.language_id import fit, identify
 from lexspark.llm.mixing import mixed_blocks
@@ -34,9 +34,11 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark of at least WINDOW (10)
+    words. Shorter items are too common in clean text to tell a leak."""
     _, phrases, _ = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    hit = phrases.select(F.col("doc_id").alias("_gone")).distinct()
+    long = phrases.filter(F.col("last") - F.col("first") + 1 >= WINDOW)
+    hit = long.select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(hit, docs["doc_id"] == hit["_gone"], "left_anti")
 
 

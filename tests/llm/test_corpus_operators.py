@@ -9,6 +9,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lexspark.llm import (decontamination, exact_dedup, language_id, license_scan, line_dedup, mixing, ngram_join,
                           phrase_dedup, quality, url_filter)
 
@@ -157,6 +158,13 @@ def test_one_row_stays_of_repeated_rows_and_rows_without_an_id(spark):
     assert sorted((r["doc_id"] or 0, r["text"][0]) for r in ngram_join.drop_near_duplicates(near).collect()) == [(0, "v"), (3, "w")]
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, "yes"), (2, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "yes it is"), (2, f"so {passage} yes")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_empty_tables(spark, docs):
     none, bench = docs.filter("false"), spark.createDataFrame([], "item_id long, text string")
     for df in (exact_dedup.duplicate_groups(none), line_dedup.drop_repeated_lines(none), ngram_join.near_duplicates(none),

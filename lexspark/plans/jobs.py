@@ -483,16 +483,19 @@ STREAM_FILES = 64
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the word requests as a stream into a keyed sink, and return the
     sink's content. A rerun on the same input and model resumes: it scores only
-    files that no earlier run has."""
+    files that no earlier run has. Requests in a single file are scored anew
+    when that file is replaced."""
     from lexspark.streaming.scoring import read_sink, run_scoring_stream
 
     model = stand_in(spark, data_dir)
     styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
-    tag = fingerprint(spark, f"{data_dir}/lexicon_lines.parquet")  # the model is fitted on these lines
+    source = f"{data_dir.rstrip('/')}/word_requests.parquet"
+    in_folder = is_directory(spark, source)
+    # The model is fitted on the lexicon lines. The stream knows files by path, so a replaced single file needs a new tag.
+    tag = fingerprint(spark, f"{data_dir}/lexicon_lines.parquet", *([] if in_folder else [source]))
     out = job_dir(spark, "streams", f"word_requests-{input_tag(data_dir)}-{tag}")
     schema = table(spark, data_dir, "word_requests").schema
-    source = f"{data_dir.rstrip('/')}/word_requests.parquet"
-    if is_directory(spark, source):
+    if in_folder:
         q = run_scoring_stream(spark, model, styles, source, schema, f"{out}/sink", f"{out}/checkpoint",
                                available_now=True, max_files_per_trigger=STREAM_FILES)
     else:

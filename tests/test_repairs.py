@@ -4,8 +4,10 @@ missing display metadata, and restarts of the scoring job."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,13 @@ def test_scoring_jobs_resume_and_restore(spark, small_dir):
     scored = jobs.score_with_trained_model(spark, small_dir).select("request_id", "prediction.language").orderBy("request_id")
     again = jobs.score_with_trained_model(spark, small_dir).select("request_id", "prediction.language").orderBy("request_id")
     assert scored.count() == first.count() and scored.take(300) == again.take(300)
+
+
+def test_a_replaced_request_file_is_scored_anew(spark, small_dir, tmp_path):
+    for name in ("lexicon_lines", "lang_names", "class_styles"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    requests = pq.read_table(f"{small_dir}/word_requests.parquet")
+    for part in (requests.slice(0, 40), requests.slice(40, 60)):
+        pq.write_table(part, tmp_path / "word_requests.parquet")
+        got = {r["request_id"] for r in jobs.score_stream(spark, str(tmp_path)).select("request_id").collect()}
+        assert got == set(part["request_id"].to_pylist())

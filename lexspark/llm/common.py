@@ -36,17 +36,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` with a whole number ``_row`` that no two rows share, in the order
-    of doc_id. Rows without a doc_id come where ``keep``, smallest or largest,
-    chooses them last. If every row has a doc_id of its own, that is its number;
-    otherwise the rows are sorted and written, so that the numbers stay fixed."""
+def with_row_ids(docs: DataFrame, keep: str = "smallest") -> tuple[DataFrame, str]:
+    """``docs`` with a whole number that no two rows share, in the order of
+    doc_id, and the name of that new column. Rows without a doc_id come where
+    ``keep``, smallest or largest, chooses them last. If every row has a doc_id of
+    its own, that is its number; otherwise the rows are sorted and written, so
+    that the numbers stay fixed."""
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
     shared = docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("doc_id is null or n > 1")
     if shared.isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
+        return docs.withColumn(name, F.col("doc_id").cast("long")), name
     doc_id = F.col("doc_id").asc_nulls_first() if keep == "largest" else F.col("doc_id").asc_nulls_last()
-    ordered = docs.withColumn("_at", F.monotonically_increasing_id()).orderBy(doc_id, "_at").drop("_at")
-    return written(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    ordered = docs.withColumn(name, F.monotonically_increasing_id()).orderBy(doc_id, name)
+    return written(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
 def python_ready(spark: SparkSession) -> None:

@@ -69,9 +69,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     Null and empty texts have no words, and null items match nothing. Rows that
     share a doc_id are searched as one document, and rows without one are left
-    out. Other columns are not read.
+    out. Items that share an item_id are searched one by one. An empty table on
+    either side gives no matches. Other columns are not read.
     """
-    vocabulary, items = item_terms(benchmark)
+    # Rows may share an item_id with different texts, so each is searched under a number of its own.
+    rows = written(benchmark.filter("item_id is not null").select("item_id", "text").distinct()
+                   .select("item_id", "text", F.monotonically_increasing_id().alias("row")), "benchmark-rows")
+    owners = checked_broadcast(rows.select(F.col("row").alias("_row"), F.col("item_id").alias("_item")), 40)
+    vocabulary, items = item_terms(rows.select(F.col("row").alias("item_id"), "text"))
+
+    def named(found: DataFrame) -> DataFrame:
+        return (found.join(owners, found["item_id"] == owners["_row"]).withColumn("item_id", F.col("_item"))
+                .select(*found.columns).distinct())
+
     index = postings(docs, vocabulary)
     lengths = (index.filter("term = 0").groupBy("doc_id")
                .agg((F.max("pos") - F.when(F.min("pos") == 0, 1).otherwise(0)).cast("long").alias("n_words")))
@@ -94,7 +104,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     wide = rare.groupBy("item_id").agg(F.count_distinct("at").alias("anchors"))
     near = (found.withColumn("together", F.size(F.collect_set("at").over(close))).groupBy("doc_id", "item_id")
             .agg(F.max("together").alias("together")).join(wide, "item_id").filter("together * 2 >= anchors").select("doc_id", "item_id"))
-    return lengths, written(phrases, "phrases"), near
+    return lengths, written(named(phrases), "phrases"), named(near)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

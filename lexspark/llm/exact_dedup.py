@@ -56,9 +56,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """One row of ``docs`` for every text, also where rows repeat or have no doc_id."""
-    rows = with_row_ids(docs, keep)
-    gone = duplicate_groups(rows, "_row", keep=keep).filter("not kept").select(F.col("doc_id").alias("_gone"))
-    return rows.join(gone, rows["_row"] == gone["_gone"], "left_anti").drop("_row")
+    rows, row = with_row_ids(docs, keep)
+    gone = duplicate_groups(rows, row, keep=keep).filter("not kept").select(F.col("doc_id").alias("_gone"))
+    return rows.join(gone, rows[row] == gone["_gone"], "left_anti").drop(row)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexspark.llm.common import crc_share, python_ready, text_bytes
+from lexspark.llm.common import checked_broadcast, crc_share, python_ready, text_bytes, written
 
 UNKNOWN = "und"
 BUCKETS = 4096
@@ -106,39 +107,74 @@ def rejection_floor(x: np.ndarray) -> float:
     return REJECT_SHARE * float(np.quantile(np.concatenate(left_out), LOW_QUANTILE))
 
 
+def sampled(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Of each language, the ``per_language`` rows with the smallest hashed ids.
+    Rows that cannot be among them are left out before the ranking, so that no
+    task ranks a whole language."""
+    rows = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("_order"))
+    share = F.lit(4.0 * per_language) / F.col("n")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).select("lang", (share * 2.0 ** 64 - 2.0 ** 63).alias("_end"))
+    order = Window.partitionBy("lang").orderBy("_order", "doc_id")
+    picked = (rows.join(sizes, "lang").filter(F.col("_order") <= F.col("_end"))
+              .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_language)
+              .select(F.col("doc_id").alias("_picked")).distinct())
+    return labelled.join(checked_broadcast(written(picked, "language-sample"), 16),
+                         F.col("doc_id") == F.col("_picked"), "left_semi").select("lang", "text")
+
+
 def fit(train: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``train`` (doc_id, text, lang). Of each language, the
     ``per_language`` texts with the smallest hashed ids are used; rows without
-    text or language are left out. No usable row gives a model that rejects all."""
+    text or language are left out. No usable row gives a model that rejects all.
+    Each language is clustered in a task of its own, and only its centroids reach
+    the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = [gram_counts(t).astype(np.float32).tobytes() for t in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.binary())], ["lang", "grams"])
 
+    def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, held = 0, np.zeros(BUCKETS)
+        for batch in batches:
+            for grams in batch.column(0):
+                n, held = n + 1, held + (np.frombuffer(grams.as_py(), np.float32) > 0)
+        yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([held.tobytes()], pa.binary())], ["n", "held"])
+
+    def cluster(rows: pd.DataFrame) -> pd.DataFrame:
+        own = weigher.vectors(np.stack([np.frombuffer(g, np.float32) for g in sorted(rows["grams"])]))
+        centre = spherical_kmeans(own, CENTROIDS_PER_LANGUAGE)
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "floor": rejection_floor(own), "centre": [c.tobytes() for c in centre]})
+
     python_ready(train.sparkSession)
     labelled = train.filter("text is not null and lang is not null and text != ''")
-    order = Window.partitionBy("lang").orderBy("_order", "doc_id")
-    picked = (labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("_order"))
-              .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_language)
-              .select(F.col("doc_id").alias("_picked")).distinct())
-    sample = (labelled.join(F.broadcast(picked), F.col("doc_id") == F.col("_picked"), "left_semi")
-              .select("lang", "text").mapInArrow(count, "lang string, grams binary").collect())
-    sample = sorted((r["lang"], bytes(r["grams"])) for r in sample)
-    if not sample:
+    sample = written(sampled(labelled, per_language).mapInArrow(count, "lang string, grams binary"), "language-grams")
+    parts = sample.select("grams").coalesce(32).mapInArrow(document_counts, "n long, held binary").collect()
+    n = sum(r["n"] for r in parts)
+    if not n:
         return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), [], np.zeros(0))
-    counts = np.stack([np.frombuffer(g, np.float32) for _, g in sample])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    model = LanguageModel(idf, np.zeros((0, BUCKETS)), [], np.zeros(0))
-    x, lang = model.vectors(counts), np.array([name for name, _ in sample])
-    centroids, names, floors = [], [], []
-    for name in sorted(set(lang)):
-        own = x[lang == name]
-        centre = spherical_kmeans(own, CENTROIDS_PER_LANGUAGE)
-        centroids.append(centre)
-        names += [str(name)] * len(centre)
-        floors += [rejection_floor(own)] * len(centre)
-    return LanguageModel(idf, np.concatenate(centroids), names, np.array(floors))
+    idf = np.log((1 + n) / (1 + sum(np.frombuffer(r["held"]) for r in parts))) + 1
+    weigher = LanguageModel(idf, np.zeros((0, BUCKETS)), [], np.zeros(0))
+    found = sample.groupBy("lang").applyInPandas(cluster, "lang string, floor double, centre binary").collect()
+    found = sorted((r["lang"], bytes(r["centre"]), r["floor"]) for r in found)
+    return LanguageModel(idf, np.stack([np.frombuffer(c) for _, c, _ in found]), [name for name, _, _ in found],
+                         np.array([floor for _, _, floor in found]))
+
+
+def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose text the model rejects. Every row passes
+    through the classifier as it is, so none needs an id and nothing is shuffled."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                found = shared.value.predict(list(text_bytes(part.column("text"))))
+                yield part.filter(pa.array([not rejected for _, _, rejected in found], pa.bool_()))
+
+    python_ready(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

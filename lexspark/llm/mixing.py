@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexspark.llm.common import WORD, python_ready, text_bytes, written
+from lexspark.llm.common import WORD, checked_broadcast, python_ready, text_bytes, written
 
 BLOCK_WORDS = 2048
 SHARD_SLOTS = 1024
 MAX_REPEATS = 3
 ROWS_PER_BIN = 5000
+#: Bytes of a drawn slot in a broadcast table.
+SLOT_BYTES = 48
 SHARDS_PER_GROUP = 64
 
 
@@ -128,7 +130,7 @@ def word_positions(docs: DataFrame, shares: list[SourceShare], n_rows: int) -> D
     known = spark.createDataFrame([(s.sid, s.source, s.words, s.target) for s in shares],
                                   "sid int, _source string, source_size long, target double")
     binned = (docs.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("bin", F.pmod(F.xxhash64("doc_id"), F.lit(-(-n_rows // ROWS_PER_BIN) or 1))).drop("_source"))
+              .withColumn("bin", F.pmod(F.xxhash64(F.coalesce("doc_id", "size")), F.lit(-(-n_rows // ROWS_PER_BIN) or 1))).drop("_source"))
     before = Window.partitionBy("sid").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (binned.groupBy("sid", "bin").agg(F.sum("size").alias("n"))
             .select("sid", "bin", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("bin_start")))
@@ -165,7 +167,8 @@ def mix_shares(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 42)
     pieces = placed.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(first))))
     lead = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     end = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
-    slots = draw_slots(docs.sparkSession, shares, block_words, seed=seed).select("sid", "block", "n_words")
+    drawn = written(draw_slots(docs.sparkSession, shares, block_words, seed=seed), "slots")
+    slots = checked_broadcast(drawn.select("sid", "block", "n_words"), SLOT_BYTES)
     taken = F.greatest(F.least(end, F.coalesce("n_words", F.lit(0))) - lead, F.lit(0))  # blocks that are never drawn have no n_words
     return (pieces.join(slots, ["sid", "block"], "left")
             .groupBy("sid", "bin", "place", "doc_id", "size", "source_size", "target")
@@ -198,7 +201,7 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 42
     blocks = (placed.mapInArrow(cut, "sid int, source string, block long, lead long, piece string")
               .groupBy("sid", "source", "block").agg(F.sort_array(F.collect_list(F.struct("lead", "piece"))).alias("pieces"))
               .select("sid", "source", "block", F.array_join(F.col("pieces.piece"), " ").alias("text")))
-    slots = draw_slots(spark, shares, block_words, seed=seed)
+    slots = checked_broadcast(written(draw_slots(spark, shares, block_words, seed=seed), "slots"), SLOT_BYTES)
     cut_short = F.expr("substring_index(text, ' ', cast(n_words as int))")
     return slots.join(blocks, ["sid", "block"]).select("shard", "slot", "source", "n_words", cut_short.alias("text"))
 

@@ -322,10 +322,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each component, that of the smallest doc_id, also
     where rows repeat or have no doc_id."""
-    rows = with_row_ids(docs)
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    rows, row = with_row_ids(docs)
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
     gone = found.filter("doc_id != component_id").select(F.col("doc_id").alias("_gone"))
-    return rows.join(gone, rows["_row"] == gone["_gone"], "left_anti").drop("_row")
+    return rows.join(gone, rows[row] == gone["_gone"], "left_anti").drop(row)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,20 @@ def test_mix_meets_its_targets(docs, texts):
     assert all(len(b["text"].split(" ")) == b["n_words"] for b in blocks) and sum(b["n_words"] for b in blocks) == sum(taken.values())
 
 
+def test_mix_takes_what_its_shares_say(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(rng.randint(0, 90))), f"s{i % 3}") for i in range(40)]
+    rows += [(None, f"n{i}w0 n{i}w1", "s0") for i in range(5)]
+    made_up = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    text = " ".join(r["text"] for r in mixing.mixed_blocks(made_up, block_words=16).collect()).split()
+    found = {i: sum(w.startswith(f"d{i}w") for w in text) for i in range(40)}
+    for slot_bytes in (mixing.SLOT_BYTES, 1 << 40):  # slots broadcast, and shuffled
+        monkeypatch.setattr(mixing, "SLOT_BYTES", slot_bytes)
+        shares = mixing.mix_shares(made_up, block_words=16).collect()
+        assert {r["doc_id"]: r["taken"] for r in shares if r["doc_id"] is not None} == found
+        assert sum(r["taken"] for r in shares) == len(text)
+
+
 def test_targets_share_the_excess():
     got = mixing.targets([("b", 10), ("a", 1000), (None, 100)])
     assert [(s.source, round(s.target, 6)) for s in got] == [("a", 780.0), ("b", 30.0), (None, 300.0)]
@@ -165,6 +179,36 @@ def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
     assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [1]
 
 
+def test_benchmark_rows_that_share_an_item_id(spark):
+    passage = " ".join(f"w{i}" for i in range(10))
+    items = spark.createDataFrame([(1, passage), (1, f"x {passage[:20]} y"), (1, passage)], "item_id long, text string")
+    docs = spark.createDataFrame([(5, f"so {passage} it is"), (6, "nothing")], "doc_id long, text string")
+    assert by_id(decontamination.contamination(docs, items), "n_hit", "items") == {5: (10, ["1"]), 6: (0, [])}
+
+
+def test_pipeline_on_rows_without_an_id_and_repeated(spark, tmp_path, data_root):
+    real = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").filter("length(text) > 300")
+    first, *clean = [(r["text"], r["lang"], r["source"]) for r in real.orderBy("doc_id").collect()]
+    passage = " ".join(f"leaked{i}" for i in range(12))
+    leaked = (f"{first[0]} {passage}", *first[1:])
+    rows = [(i if i % 3 else None, *row) for i, row in enumerate(clean)]
+    rows += [rows[1], rows[1], (rows[1][0], *clean[5]), (None, *leaked), (7, *leaked), (None, None, None, None), (None, "## 12 ##", "xx", None)]
+    schema = "doc_id long, text string, lang string, source string, _row string"
+    spark.createDataFrame([(*r, "kept") for r in rows], schema).repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs, texts = spark.read.parquet(str(tmp_path / "documents.parquet")), []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "_row"] and docs.filter("_row = 'kept'").count() == docs.count()
+        texts.append([r["text"] for r in docs.collect()])
+    language, exact, near, benchmark = texts
+    assert None not in language and "## 12 ##" not in language and len(language) >= 0.95 * len(rows)
+    assert sorted(exact) == sorted(set(language)) and set(near) <= set(exact) and leaked[0] in near
+    assert sorted(benchmark) == sorted(t for t in near if passage not in t)
+    words = sum(len(t.split()) for t in benchmark)
+    assert abs(corpus_pipeline.run(spark, str(tmp_path)).agg(F.sum("n_words")).first()[0] - words) <= len({r[3] for r in rows})
+
+
 def test_empty_tables(spark, docs):
     none, bench = docs.filter("false"), spark.createDataFrame([], "item_id long, text string")
     for df in (exact_dedup.duplicate_groups(none), line_dedup.drop_repeated_lines(none), ngram_join.near_duplicates(none),

@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm.common import written
+from lexspark.llm.common import with_row_ids, written
 from lexspark.llm.decontamination import WINDOW, benchmark_matches
 from lexspark.llm.exact_dedup import drop_copies
-from lexspark.llm.language_id import fit, identify
+from lexspark.llm.language_id import drop_unknown, fit
 from lexspark.llm.mixing import mixed_blocks
 from lexspark.llm.ngram_join import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    rejected = identify(docs, fit(docs)).filter("rejected").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["_gone"], "left_anti")
+    """Drop documents whose language cannot be told, also those without a doc_id."""
+    return drop_unknown(docs, fit(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,11 +34,14 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark of at least WINDOW (10)
-    words. Shorter items are too common in clean text to tell a leak."""
-    _, phrases, _ = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    words. Shorter items are too common in clean text to tell a leak. Rows that
+    share a doc_id, or have none, are judged one by one."""
+    rows, row = with_row_ids(docs)
+    texts = rows.select(F.col(row).alias("doc_id"), "text")
+    _, phrases, _ = benchmark_matches(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     long = phrases.filter(F.col("last") - F.col("first") + 1 >= WINDOW)
     hit = long.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(hit, docs["doc_id"] == hit["_gone"], "left_anti")
+    return rows.join(hit, rows[row] == hit["_gone"], "left_anti").drop(row)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

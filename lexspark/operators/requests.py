@@ -8,10 +8,11 @@ more than its copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexspark.functions.text import KATAKANA_RANGE, is_katakana_line, is_script, split_ws, strip_ws
+from lexspark.session import path_exists
 
 EMPTY = "empty"
 WRONG_SCRIPT = "script"
@@ -34,9 +35,19 @@ def filter_script(requests: DataFrame, col: str = "word", char_class: str = KATA
     return requests.where(is_katakana_line(col, char_class))
 
 
+def cleaned(col: str, char_class: str | None = KATAKANA_RANGE) -> tuple[Column, Column]:
+    """The stripped text, and why it is rejected: 'empty' when null or blank,
+    'script' when ``char_class`` is given and the text is not wholly in it."""
+    clean = strip_ws(F.col(col))
+    error = F.when(clean.isNull() | (clean == ""), F.lit(EMPTY))
+    if char_class is not None:
+        error = error.when(~is_script(clean, char_class), F.lit(WRONG_SCRIPT))
+    return clean, error
+
+
 def validate(requests: DataFrame, key: str, col: str, char_class: str | None = KATAKANA_RANGE,
-             unique_keys: bool = False) -> DataFrame:
-    """``key, clean, error``: the stripped text and a rejection reason.
+             unique_keys: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``key, *keep, clean, error``: the stripped text and a rejection reason.
 
     Redeliveries are merged to one row per key, unless ``unique_keys`` says
     the caller already holds one row per key (a deduplicated stream batch).
@@ -45,12 +56,9 @@ def validate(requests: DataFrame, key: str, col: str, char_class: str | None = K
     is given and the clean text is not wholly in it, else null. A rejection is
     a value, so no row can fail the job.
     """
-    clean = strip_ws(F.col(col))
-    error = F.when(clean.isNull() | (clean == ""), F.lit(EMPTY))
-    if char_class is not None:
-        error = error.when(~is_script(clean, char_class), F.lit(WRONG_SCRIPT))
-    rows = requests.select(key, col) if unique_keys else dedup_requests(requests, key, [col])
-    return rows.select(key, clean.alias("clean"), error.alias("error"))
+    clean, error = cleaned(col, char_class)
+    rows = requests.select(key, *keep, col) if unique_keys else dedup_requests(requests, key, [*keep, col])
+    return rows.select(key, *keep, clean.alias("clean"), error.alias("error"))
 
 
 def split_lines(requests: DataFrame, key: str = "request_id", col: str = "word") -> DataFrame:
@@ -71,50 +79,49 @@ def landed(requests: DataFrame, key: str) -> DataFrame:
 DAY = "ingest_day"
 
 
+def with_day(requests: DataFrame, at: str) -> DataFrame:
+    """Add DAY, the UTC day of the timestamp ``at``."""
+    return requests.withColumn(DAY, F.expr(f"date_from_unix_date(cast(floor(unix_micros({at}) / 86400000000) as int))"))
+
+
+def not_landed(batch: DataFrame, key: str, target: str) -> DataFrame:
+    """Rows of ``batch`` whose key the table at ``target`` lacks.
+
+    A redelivery repeats the whole row, so a key always falls on the same DAY.
+    Where the batch has that column, only its days are read from the table (a
+    calendar-bounded list used as a partition filter), not the whole history.
+    """
+    spark, by_day = batch.sparkSession, DAY in batch.columns
+    if not path_exists(spark, target):
+        return batch
+    match = [key, DAY] if by_day else [key]
+    keys = spark.read.parquet(target).select(*match)
+    if by_day:
+        days = [r[0] for r in batch.select(DAY).distinct().collect()]
+        on_days = F.col(DAY).isin([d for d in days if d is not None])
+        keys = keys.where(on_days | F.col(DAY).isNull() if None in days else on_days)
+    return batch.join(keys, match, "left_anti")
+
+
+def land(rows: DataFrame, key: str, target: str) -> None:
+    """Append rows to the table at ``target`` as one job, partitioned by DAY
+    where they have it."""
+    if DAY in rows.columns:
+        # Range-partitioned by (day, key): even tasks, a busy day spread over
+        # several of them, and each task writes files for a few days only.
+        rows.repartitionByRange(DAY, key).write.mode("append").partitionBy(DAY).parquet(target)
+    else:
+        rows.write.mode("append").parquet(target)
+
+
 def ingest(requests: DataFrame, key: str, target: str, day_col: str | None = None) -> DataFrame:
     """Merge a batch of raw requests into the keyed table at ``target``.
 
     Insert-if-absent by ``key``: keys already in the table are left as they
-    are, so rerunning on the same or an overlapping batch adds nothing. New
-    rows are appended as one atomic job commit; nothing is deleted. Returns
-    the table as read back.
-
-    With ``day_col`` the table is partitioned by the UTC day of that timestamp.
-    A redelivery repeats the whole row, so a key always lands on the same
-    day, and the check for existing keys reads only the days present in the
-    batch (a calendar-bounded list used as a partition filter), not the
-    whole history.
+    are, so rerunning on the same or an overlapping batch adds nothing. Nothing
+    is deleted. With ``day_col`` the table is partitioned by the UTC day of that
+    timestamp. Returns the table as read back.
     """
-    spark = requests.sparkSession
-    utc_day = F.expr(f"date_from_unix_date(cast(floor(unix_micros({day_col}) / 86400000000) as int))")
     batch = landed(requests, key)
-    if day_col:
-        batch = batch.withColumn(DAY, utc_day)
-    match = [key, DAY] if day_col else [key]
-    try:
-        existing = spark.read.parquet(target)
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        existing = None
-    if existing is None:
-        fresh = batch
-    else:
-        keys = existing.select(*match)
-        if day_col:
-            days = [r[0] for r in requests.select(utc_day).distinct().collect()]
-            on_days = F.col(DAY).isin([d for d in days if d is not None])
-            if None in days:
-                on_days = on_days | F.col(DAY).isNull()
-            keys = keys.where(on_days)
-        fresh = batch.join(keys, match, "left_anti")
-    if day_col:
-        # Range-partitioned by (day, key): even tasks, a busy day spread over
-        # several of them, and each task writes files for a few days only.
-        fresh = fresh.repartitionByRange(DAY, key)
-    writer = fresh.write.mode("append")
-    if day_col:
-        writer = writer.partitionBy(DAY)
-    writer.parquet(target)
-    out = spark.read.parquet(target)
-    return out.drop(DAY) if day_col else out
+    land(not_landed(with_day(batch, day_col) if day_col else batch, key, target), key, target)
+    return requests.sparkSession.read.parquet(target).drop(DAY)

@@ -11,13 +11,14 @@ Tables read: ``lexicon_lines`` (the dictionary dump as text lines),
 
 from __future__ import annotations
 
+import itertools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexspark.operators import catalog as cat
-from lexspark.operators import dictionary, emotion, metrics, prepare, requests, split
+from lexspark.operators import dictionary, drift, emotion, lookup, metrics, prepare, requests, split
 from lexspark.operators.features import class_profile, term_counts
 from lexspark.operators.model import (
     LinearModel,
@@ -41,7 +42,7 @@ from lexspark.plans.pipeline import (
     table,
     training_set,
 )
-from lexspark.session import fingerprint, input_tag, is_directory, job_dir, path_exists, publish, run_dir
+from lexspark.session import fingerprint, input_files, input_tag, is_directory, job_dir, path_exists, publish, run_dir
 from lexspark.sources import model_store, sinks
 
 # ---------------------------------------------------------------- dictionary
@@ -291,8 +292,8 @@ def fit_svm(fz, train_side: DataFrame, C: float = 1.0, max_iter: int = 2000, tol
     """Fit the squared-hinge one-vs-rest SVM on the training side."""
     weights_tbl = split.class_weights(train_side)
     cw = {r["label"]: float(r["weight"]) for r in weights_tbl.collect()}
-    train_w = fz.weights.join(train_side.where(F.col("split") == "train").select(*WORD_KEY), WORD_KEY, "left_semi")
-    rows = sparse_rows(train_w, WORD_KEY, "label").checkpoint(eager=True)
+    train = train_side.where(F.col("split") == "train").select(*WORD_KEY, "label")
+    rows = sparse_rows(train, fz.weights, WORD_KEY).checkpoint(eager=True)
     blocks = pack_features(rows)
     try:
         res = train_squared_hinge(blocks, len(fz.data.names), fz.vocab_rows, cw, C, max_iter, tol)
@@ -480,32 +481,58 @@ def score_with_trained_model(spark: SparkSession, data_dir: str, model_path: str
 STREAM_FILES = 64
 
 
+def _stream_folder(spark: SparkSession, base: str, source: str) -> str:
+    """The folder of the stream over ``source`` under ``base``. The stream knows
+    its input by file names, so it starts anew in the next folder once a file
+    that it may have read was replaced or removed."""
+    files = input_files(spark, source)
+    for n in itertools.count(1):
+        seen = f"{base}/{n}/inputs"
+        known = {r[0] for r in spark.read.text(seen).distinct().collect()} if path_exists(spark, seen) else set()
+        if known <= set(files):
+            new = [(f,) for f in files if f not in known]
+            if new:
+                spark.createDataFrame(new, "value string").write.mode("append").text(seen)
+            return f"{base}/{n}"
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the word requests as a stream into a keyed sink, and return the
-    sink's content. A rerun on the same input and model resumes: it scores only
-    files that no earlier run has. Requests in a single file are scored anew
-    when that file is replaced."""
+    sink's content. A rerun resumes: it scores only files that no earlier run
+    has. A changed dictionary or lookup, and a replaced or removed request file,
+    start a new sink, so the result is always that of the present tables."""
     from lexspark.streaming.scoring import read_sink, run_scoring_stream
 
     model = stand_in(spark, data_dir)
     styles = class_styles_for(model, table(spark, data_dir, "class_styles"))
-    source = f"{data_dir.rstrip('/')}/word_requests.parquet"
-    in_folder = is_directory(spark, source)
-    # The model is fitted on the lexicon lines. The stream knows files by path, so a replaced single file needs a new tag.
-    tag = fingerprint(spark, f"{data_dir}/lexicon_lines.parquet", *([] if in_folder else [source]))
-    out = job_dir(spark, "streams", f"word_requests-{input_tag(data_dir)}-{tag}")
-    schema = table(spark, data_dir, "word_requests").schema
-    if in_folder:
-        q = run_scoring_stream(spark, model, styles, source, schema, f"{out}/sink", f"{out}/checkpoint",
-                               available_now=True, max_files_per_trigger=STREAM_FILES)
-    else:
-        q = run_scoring_stream(spark, model, styles, data_dir.rstrip("/"), schema, f"{out}/sink",
-                               f"{out}/checkpoint", available_now=True, path_glob="word_requests.parquet",
-                               max_files_per_trigger=STREAM_FILES)
+    folder = data_dir.rstrip("/")
+    source = f"{folder}/word_requests.parquet"
+    tag = fingerprint(spark, *[f"{folder}/{name}.parquet" for name in ("lexicon_lines", "lang_names", "class_styles")])
+    out = _stream_folder(spark, job_dir(spark, "streams", f"word_requests-{input_tag(data_dir)}-{tag}"), source)
+    single = {} if is_directory(spark, source) else {"path_glob": "word_requests.parquet"}
+    q = run_scoring_stream(spark, model, styles, folder if single else source, table(spark, data_dir, "word_requests").schema,
+                           f"{out}/sink", f"{out}/checkpoint", max_files_per_trigger=STREAM_FILES, **single)
     q.awaitTermination()
     return read_sink(spark, f"{out}/sink")
 
 
+def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct valid requested word with the catalog rows of that word or,
+    where it is not listed, of all words one edit away."""
+    v = requests.validate(table(spark, data_dir, "word_requests"), "request_id", "word")
+    words = v.where(F.col("error").isNull()).groupBy(F.col("clean").alias("word")).agg(F.count(F.lit(1)).alias("n_requests"))
+    rows = cat.attach_country(_catalog(spark, data_dir), table(spark, data_dir, "lang_countries"))
+    return lookup.look_up(words, rows)
+
+
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of requested words and n-grams that the training data has
+    never seen: when it rises, the classifier should be trained again."""
+    ts = training_set(spark, data_dir)
+    fz = features(ts)
+    return drift.vocabulary_drift(table(spark, data_dir, "word_requests"), ts.words, fz.vocab, fz.spec)
+
+
 def ingest_word_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the word requests into the keyed table of this input, partitioned
     by ingestion day; reruns add nothing."""

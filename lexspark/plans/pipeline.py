@@ -52,11 +52,6 @@ def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.extract_loanwords(entries(spark, data_dir))
 
 
-def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw catalog rows: every form with every leading sense."""
-    return dictionary.expand_forms(entries(spark, data_dir))
-
-
 @dataclass
 class TrainingSet:
     """Training words with labels, the class table and the class names."""

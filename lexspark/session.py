@@ -131,18 +131,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Stable tag of the current content of input files: their names, sizes
-    and modification times. A changed input gets a new tag, and so does a new
-    STAGED_FORMAT, so tables staged by older code are not read."""
-    parts = [f"format {STAGED_FORMAT}"]
+def input_files(spark: SparkSession, *paths: str) -> list[str]:
+    """The files at the paths, each with its size and modification time; a
+    missing path is an error."""
+    found = []
     for path in paths:
         fs, p = _hadoop_path(spark, path)
         it = fs.listFiles(p, True)
         while it.hasNext():
             st = it.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+            found.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return sorted(found)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Short tag of the current content of input files. A changed input gets a
+    new tag, and so does a new STAGED_FORMAT, so tables staged by older code are
+    not read."""
+    parts = [f"format {STAGED_FORMAT}", *input_files(spark, *paths)]
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
 def publish(spark: SparkSession, write, path: str) -> bool:

@@ -200,19 +200,6 @@ def load_lines(spark: SparkSession, data_dir: str, table: str = "lexicon_lines")
         "src_file", "line_no", "line")
 
 
-def stage_entries(entries: DataFrame, path: str) -> dict:
-    """Write parsed entries as a staged Parquet table and report its counts.
-
-    Returns ``{"path", "n_entries", "n_corrupt"}``; the counts come from the
-    written table, so they describe exactly what later jobs will read.
-    """
-    entries.write.mode("errorifexists").parquet(path)
-    staged = entries.sparkSession.read.parquet(path)
-    row = staged.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.col("corrupt").cast("long")).alias("c")).first()
-    return {"path": path, "n_entries": int(row["n"]), "n_corrupt": int(row["c"] or 0)}
-
-
 def staged_entries_path(spark: SparkSession, tag: str) -> str:
     """Location of the staged entries of one input under the shared folder."""
     return job_dir(spark, "staged", f"lexicon-{tag}")

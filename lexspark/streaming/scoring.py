@@ -1,95 +1,61 @@
 """Score word requests continuously as files of requests arrive.
 
-``readStream`` over Parquet files (in arrival order) -> exact deduplication
-by ``request_id`` in the stream's state -> ``foreachBatch`` running the batch
-scorer of :mod:`lexspark.plans.service` with one model, loaded before the
-stream starts and shared by every micro-batch.
+``readStream`` over Parquet files (in arrival order) -> ``foreachBatch`` running
+the batch scorer of :mod:`lexspark.plans.service` with one model, loaded before
+the stream starts and shared by every micro-batch.
 
-Exactly-once output:
+Every request is written once:
 
-* progress and dedup state live in the checkpoint, so a restarted query
-  resumes where it stopped and never re-emits a request it has seen;
-* each attempt at a micro-batch writes a folder of its own under the batch id,
-  and a batch with a committed attempt (one with ``_SUCCESS``) is skipped, so
-  a replayed batch adds nothing;
-* :func:`read_sink` reads the committed attempts, one row per request.
+* progress lives in the checkpoint, so a restarted query resumes where it stopped;
+* the sink is partitioned by the UTC day on which a request landed. A redelivery
+  repeats the whole row, so its copies all fall on one day, and a micro-batch
+  scores only requests that its days in the sink do not hold yet. The same check
+  makes a replayed micro-batch harmless, also one that had written a part.
 
-State size: exact deduplication keeps every seen ``request_id``, so the
-state grows with the stream. It is kept in the RocksDB state store (on local
-disk of the executors, uploaded to the checkpoint with each batch), not in
-executor memory. ``dedup_watermark`` bounds the state instead, at the cost of
-exactness: with it, copies are only matched within that delay of
-``ingested_at``.
+The stream keeps no state of its own: what a micro-batch reads depends on its
+days, not on how many requests were ever seen.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lexspark.operators.model import LinearModel
+from lexspark.operators.requests import DAY, dedup_requests, land, not_landed, with_day
 from lexspark.plans import service
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def committed(spark: SparkSession, sink: str, batch_id: int | str = "*") -> list[str]:
-    """Folders of the attempts that were written in full."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{sink}/batch_id={batch_id}/attempt=*/_SUCCESS")
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
-    return [f.getPath().getParent().toString() for f in found or ()]
-
-
 def scoring_batch(model: LinearModel, styles: list[dict], sink: str):
-    """The ``foreachBatch`` function: score one micro-batch into its folder."""
+    """The ``foreachBatch`` function: score the new requests of one micro-batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if committed(batch.sparkSession, sink, batch_id):
-            return
-        # The stream has already merged redeliveries: one row per request.
-        # The scorer reads the batch twice (distinct words, then the join
-        # back), so the batch is kept instead of computed twice.
-        batch.persist()
+        requests = with_day(batch, "ingested_at")
+        fresh = not_landed(dedup_requests(requests, "request_id", [DAY, "word"]), "request_id", sink)
+        # The scorer reads the requests twice (distinct words, then the join
+        # back), so they are kept instead of computed twice.
+        fresh.persist()
         try:
-            scored = service.score_requests(model, batch, styles, unique_keys=True)
-            scored.write.parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+            land(service.score_requests(model, fresh, styles, unique_keys=True, keep=(DAY,)), "request_id", sink)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
     return run
 
 
 def run_scoring_stream(spark: SparkSession, model: LinearModel, styles: list[dict], source: str,
                        schema: StructType, sink: str, checkpoint: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None, dedup_watermark: str | None = None,
-                       processing_time: str = "10 seconds", path_glob: str | None = None,
-                       state_provider: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, processing_time: str = "10 seconds",
+                       path_glob: str | None = None) -> StreamingQuery:
     """Start the scoring stream over the Parquet files in the folder
-    ``source`` (only names matching ``path_glob``, when given).
-
-    ``state_provider`` sets the session's state store provider before the
-    query starts (RocksDB by default; ``None`` keeps the session's setting).
-    A restarted query keeps the provider recorded in its checkpoint.
-    """
-    if state_provider:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_provider)
+    ``source`` (only names matching ``path_glob``, when given)."""
     reader = spark.readStream.schema(schema)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source)
-    if dedup_watermark:
-        stream = stream.withWatermark("ingested_at", dedup_watermark).dropDuplicatesWithinWatermark(
-            ["request_id"])
-    else:
-        stream = stream.dropDuplicates(["request_id"])
-    writer = (stream.writeStream.foreachBatch(scoring_batch(model, styles, sink))
+    writer = (reader.parquet(source).writeStream.foreachBatch(scoring_batch(model, styles, sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time)
@@ -98,4 +64,4 @@ def run_scoring_stream(spark: SparkSession, model: LinearModel, styles: list[dic
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The scored requests of a sink, one row per request."""
-    return spark.read.parquet(*committed(spark, sink)).dropDuplicates(["request_id"])
+    return spark.read.parquet(sink).drop(DAY)

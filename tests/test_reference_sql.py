@@ -12,7 +12,7 @@ import pytest
 from lexspark.plans import jobs
 from lexspark.plans.reference_sql import REFERENCE_SQL
 
-from conftest import norm, rows_of
+from compare import norm, rows_of
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexspark.operators import prepare
 from lexspark.plans import pipeline
 
-from conftest import rows_of
+from compare import rows_of
 
 
 def test_training_set_is_staged_once_and_equals_a_fresh_build(spark, small_dir):

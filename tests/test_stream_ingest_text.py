@@ -14,7 +14,7 @@ from lexspark.operators import emotion, requests
 from lexspark.plans import service
 from lexspark.streaming.scoring import read_sink, run_scoring_stream
 
-from conftest import rows_of
+from compare import rows_of
 
 
 def test_stream_equals_batch_after_restart(spark, odd_dir, small_model, small_styles, tmp_path):

@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexspark.operators import catalog as cat
@@ -152,24 +152,26 @@ def top_languages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return cat.top_languages(_catalog(spark, data_dir), table(spark, data_dir, "lang_countries"), k)
 
 
-def export_catalog(spark: SparkSession, data_dir: str, min_words: int = 1) -> DataFrame:
-    """The whole catalog export.
-
-    Writes, under a fresh run folder: ``catalog.json`` (one object keyed by
-    code), ``quarantine`` (entries that failed to parse), ``totals`` and
-    ``top_languages``. Returns the nested catalog, one row per kept code.
-    """
-    out = run_dir(spark, "catalog")
+def write_catalog(spark: SparkSession, data_dir: str, out: str, min_words: int = 1) -> DataFrame:
+    """Write ``catalog.json`` (one object keyed by code), ``quarantine`` (entries
+    that failed to parse), ``totals`` and ``top_languages`` under ``out``. Returns
+    the flat catalog rows."""
     ent = entries(spark, data_dir)
     meta = table(spark, data_dir, "lang_countries")
     dictionary.quarantine(ent).write.parquet(f"{out}/quarantine")
     rows = cat.filter_min_words(cat.dedup_first_meaning(dictionary.expand_forms(ent)), min_words)
     rows = rows.checkpoint(eager=True)
-    codes = cat.catalog_codes(rows, meta)
-    sinks.write_catalog_json(rows, codes, f"{out}/catalog.json")
+    sinks.write_catalog_json(rows, cat.catalog_codes(rows, meta), f"{out}/catalog.json")
     cat.catalog_totals(rows).write.parquet(f"{out}/totals")
     cat.top_languages(rows, meta, 10).write.parquet(f"{out}/top_languages")
-    return cat.group_catalog(rows, meta, 1)
+    return rows
+
+
+def export_catalog(spark: SparkSession, data_dir: str, min_words: int = 1) -> DataFrame:
+    """The whole catalog export: write the files of ``write_catalog`` under a
+    fresh run folder and return the nested catalog, one row per kept code."""
+    rows = write_catalog(spark, data_dir, run_dir(spark, "catalog"), min_words)
+    return cat.group_catalog(rows, table(spark, data_dir, "lang_countries"), 1)
 
 
 # ------------------------------------------------------------------ training
@@ -288,6 +290,14 @@ def list_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------ svm
 
 
+def svm_model(fz, fit, **params) -> LinearModel:
+    """A fitted SVM as a linear model over the features it was fitted on."""
+    return LinearModel(classes=fz.data.classes, vocab=fz.vocab, terms=coef_terms(fz.vocab, fit.coef),
+                       intercepts=[float(b) for b in fit.intercept], names=fz.data.names,
+                       n_docs=fz.n_docs, vocab_rows=fz.vocab_rows, spec=fz.spec,
+                       params={"kind": "squared_hinge_svm", "n_iter": fit.n_iter, "converged": fit.converged, **params})
+
+
 def fit_svm(fz, train_side: DataFrame, C: float = 1.0, max_iter: int = 2000, tol: float = 1e-4):
     """Fit the squared-hinge one-vs-rest SVM on the training side."""
     weights_tbl = split.class_weights(train_side)
@@ -299,14 +309,22 @@ def fit_svm(fz, train_side: DataFrame, C: float = 1.0, max_iter: int = 2000, tol
         res = train_squared_hinge(blocks, len(fz.data.names), fz.vocab_rows, cw, C, max_iter, tol)
     finally:
         blocks.unpersist()
-    terms = coef_terms(fz.vocab, res.coef)
-    model = LinearModel(classes=fz.data.classes, vocab=fz.vocab, terms=terms,
-                        intercepts=[float(b) for b in res.intercept], names=fz.data.names,
-                        n_docs=fz.n_docs, vocab_rows=fz.vocab_rows, spec=fz.spec,
-                        params={"kind": "squared_hinge_svm", "C": C, "max_iter": max_iter, "tol": tol,
-                                "n_iter": res.n_iter, "converged": res.converged,
-                                "class_weight": {str(k2): v for k2, v in cw.items()}})
-    return model, res
+    return svm_model(fz, res, C=C, max_iter=max_iter, tol=tol, class_weight={str(k): v for k, v in cw.items()}), res
+
+
+def held_out_predictions(ts, model: LinearModel, sp: DataFrame) -> DataFrame:
+    """The prediction table of the test side of a split, computed once."""
+    test = ts.words.join(sp.where(F.col("split") == "test").select(*WORD_KEY), WORD_KEY, "left_semi")
+    return metrics.prediction_table(scored_training_words(test, model), model.names).checkpoint(eager=True)
+
+
+def top_terms(model: LinearModel, top_n: int = 10) -> DataFrame:
+    """``language, rank, ngram, coef``: the largest signed coefficients per class."""
+    coef = model.coef_table().where(F.col("ngram").isNotNull())
+    w = Window.partitionBy("label").orderBy(F.desc(F.round("coef", 12)), F.asc("ngram"))
+    ranked = coef.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+    return ranked.select(F.element_at(class_names(model), F.col("label") + 1).alias("language"),
+                         F.col("rank").cast("int").alias("rank"), "ngram", "coef")
 
 
 def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,16 +342,9 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Largest signed coefficients per class of the trained SVM."""
-    from pyspark.sql import Window
-
     ts = training_set(spark, data_dir)
-    fz = features(ts)
-    model, _ = fit_svm(fz, _split(ts).checkpoint(eager=True))
-    coef = model.coef_table().where(F.col("ngram").isNotNull())
-    w = Window.partitionBy("label").orderBy(F.desc(F.round("coef", 12)), F.asc("ngram"))
-    ranked = coef.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
-    return ranked.select(F.element_at(class_names(model), F.col("label") + 1).alias("language"),
-                         F.col("rank").cast("int").alias("rank"), "ngram", "coef")
+    model, _ = fit_svm(features(ts), _split(ts).checkpoint(eager=True))
+    return top_terms(model, top_n)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, fit_on: str = "all") -> DataFrame:
@@ -360,12 +371,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, fit_on: str = "all")
     sp.select("word", "code", "label", "split").write.parquet(f"{out}/split")
     model, res = fit_svm(fz, sp)
     model_store.save_model(model, f"{out}/model")
-    test = ts.words.join(sp.where(F.col("split") == "test").select(*WORD_KEY), WORD_KEY, "left_semi")
-    from lexspark.operators.model import decision_scores
-
-    s = decision_scores(model, test, WORD_KEY, "word")
-    scored = test.join(s, WORD_KEY, "left").withColumn("pred", best_label(F.col("scores")))
-    pred = metrics.prediction_table(scored, model.names).checkpoint(eager=True)
+    pred = held_out_predictions(ts, model, sp)
     sinks.write_predictions_csv(pred, f"{out}/test_predictions.csv")
     metrics.accuracy(pred).write.parquet(f"{out}/accuracy")
     metrics.classification_report(pred).write.parquet(f"{out}/report")

@@ -72,11 +72,13 @@ def _plain(text: Column) -> Column:
     """A text without comments, and with CDATA sections as escaped text."""
     bare = F.regexp_replace(text, rf"(?s)({_SECTION})|<!--.*?-->", "$1")
 
-    def escaped(part: Column, i: Column) -> Column:
-        safe = F.replace(F.replace(part, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
-        return F.when(i % 2 == 1, safe).otherwise(part)
+    inner = F.regexp_extract_all(bare, F.lit(r"(?s)<!\[CDATA\[(.*?)\]\]>"), 1)
 
-    sections = F.array_join(F.transform(F.split(bare, r"<!\[CDATA\[|\]\]>"), escaped), "")
+    def with_section(markup: Column, i: Column) -> Column:
+        escaped = F.replace(F.replace(F.get(inner, i), F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        return F.concat(markup, F.coalesce(escaped, F.lit("")))
+
+    sections = F.array_join(F.transform(F.split(bare, rf"(?s){_SECTION}"), with_section), "")
     return F.regexp_replace(F.when(bare.contains(CDATA), sections).otherwise(bare), r"(?s)<!--.*\z", "")
 
 

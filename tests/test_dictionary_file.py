@@ -3,6 +3,8 @@ made-up files with comments and CDATA sections that hold entry tags."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from compare import rows_of
@@ -29,7 +31,7 @@ def test_tags_in_comments_and_sections_are_text(spark, tmp_path, split_bytes):
     broken = "<entry><ent_seq>9</ent_seq><sense></entry>"
     text = f'<?xml version="1.0"?><!DOCTYPE lexicon [<!ENTITY n "noun">]><lexicon>{hidden}{a}{b}{hidden}{c}{broken}<!-- e -->{d}{hidden}</lexicon>'
     (tmp_path / "one.xml").write_text(text, encoding="utf-8")
-    (tmp_path / "two.xml").write_text(text.replace("><", ">\n<"), encoding="utf-8")
+    (tmp_path / "two.xml").write_text(re.sub("><(?=[/a-z])", ">\n<", text), encoding="utf-8")
     (tmp_path / "none.xml").write_text("<lexicon><!-- </entry> --></lexicon>", encoding="utf-8")
     got = read_dictionary_file(spark, str(tmp_path)).selectExpr(
         "src_file", "entry_no", "ent_seq", "rebs[0]", "try_element_at(senses, 1).glosses[0].text", "corrupt").collect()

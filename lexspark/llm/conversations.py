@@ -28,6 +28,8 @@ from lexspark.llm.common import SPACES, python_ready, written
 REROLE, DELETE, INSERT, UNFINISHED = 1, 2, 5, 5
 #: Turns that are aligned in one table.
 PIECE = 256
+#: Turns of finished conversations that a task holds before it passes them on.
+HELD_TURNS = 10_000
 LEGAL = {"su", "ua", "au"}
 _FAR = 1 << 50
 #: How the rest of a conversation goes on.
@@ -144,6 +146,7 @@ def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows (conv_id, row, turn, initial, fault) come sorted by conversation and turn."""
     columns = [c.split()[0] for c in _REPAIR.split(", ")]
     rows = (r for batch in batches for r in batch.itertuples(index=False, name=None))
+    done, held = [], 0
     for conv_id, group in groupby(rows, key=lambda r: r[0]):
         ids, numbers, turns = [], set(), []
         for _, row, turn, initial, fault in group:
@@ -160,8 +163,12 @@ def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         faults = [fault for _, fault in turns]
         gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
         illegal = sum(a + b not in LEGAL for (a, _), (b, _) in zip(turns, turns[1:]))
-        yield pd.DataFrame([(conv_id, gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")), illegal,
-                             cost, audit, steps)], columns=columns)
+        done.append((conv_id, gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")), illegal, cost, audit, steps))
+        held += len(turns)
+        if held >= HELD_TURNS:
+            yield pd.DataFrame(done, columns=columns)
+            done, held = [], 0
+    yield pd.DataFrame(done, columns=columns)
 
 
 def numbered_turns(turns: DataFrame) -> DataFrame:

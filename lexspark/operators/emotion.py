@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ LABEL_SCHEMA = "label string, score double"
 # Scorers of this Python worker by their token, the latest few of them.
 _MODELS: dict[str, object] = {}
 KEPT_MODELS = 4
+# Most weights that a broadcast text classifier may have.
+MODEL_ROWS = 1_000_000
 
 
 def _model(token: str, factory: Callable[[], object]):
@@ -123,6 +126,40 @@ def keyword_scorer(rules: Sequence[tuple[str, Sequence[str]]]) -> Callable[[], C
     return make
 
 
+def linear_scorer(weights: DataFrame) -> Callable[[], Callable[[pd.Series], pd.DataFrame]]:
+    """A scorer factory for :func:`classify_text` from the weights of a linear
+    bag-of-words classifier: ``label, token, weight``, with a label's constant
+    under the empty token.
+
+    A label's score is its constant plus the weights of all tokens of the text,
+    repeats counted; its softmax share is returned, and ties go to the smaller
+    label. The weights are broadcast, so they may take MODEL_ROWS rows at most.
+    """
+    rows = weights.select("label", "token", "weight").distinct().limit(MODEL_ROWS + 1).collect()
+    if not 0 < len(rows) <= MODEL_ROWS:
+        raise ValueError(f"a text classifier needs 1 to {MODEL_ROWS} weights")
+    shared = weights.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+
+    def make():
+        import regex
+
+        labels = sorted({label for label, _, _ in shared.value})
+        table: dict[str, np.ndarray] = {}
+        for label, token, weight in shared.value:
+            table.setdefault(token, np.zeros(len(labels)))[labels.index(label)] = weight
+        constant, pattern = table.pop("", np.zeros(len(labels))), regex.compile(r"\p{L}+")
+
+        def score(texts: pd.Series) -> pd.DataFrame:
+            totals = np.array([sum((table[t] for t in pattern.findall(text.lower()) if t in table), constant) for text in texts])
+            totals = totals.reshape(-1, len(labels))
+            share = np.exp(totals - totals.max(axis=1, keepdims=True))
+            return pd.DataFrame({"label": [labels[i] for i in totals.argmax(axis=1)], "score": share.max(axis=1) / share.sum(axis=1)})
+
+        return score
+
+    return make
+
+
 def normalize_label(df: DataFrame, col: str = "raw_label", known: Sequence[str] = EMOTIONS,
                     fallback: str = FALLBACK, out: str = "emotion") -> DataFrame:
     """Lower-case the label; one outside ``known`` becomes ``fallback``."""

@@ -5,8 +5,9 @@ that write files do so under a fresh folder below the session's shared folder
 (``spark.checkpoint.dir``).
 
 Tables read: ``lexicon_lines`` (the dictionary dump as text lines),
-``word_requests``, ``text_requests`` and the lookups ``lang_names``,
-``lang_countries``, ``class_styles``, ``mood_tracks``, ``mood_words``.
+``word_requests``, ``text_requests``, the pretrained text classifier
+``mood_weights`` and the lookups ``lang_names``, ``lang_countries``,
+``class_styles``, ``mood_tracks``, ``mood_words``.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from lexspark.operators.model import (
     class_names,
     class_styles_for,
 )
-from lexspark.operators.svm import coef_terms, pack_features, sparse_rows, train_squared_hinge
+from lexspark.operators.svm import coef_terms, one_vs_rest, pack_features, sparse_rows, train_squared_hinge
+from lexspark.operators.svm_sharded import ShardedFit, fit_sharded
 from lexspark.plans import service
 from lexspark.plans.pipeline import (
     WORD_KEY,
@@ -290,23 +292,36 @@ def list_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------ svm
 
 
+#: Weights of all classes that the driver may hold; larger models are fitted in shards.
+DENSE_BYTES = 32 << 20
+
+
 def svm_model(fz, fit, **params) -> LinearModel:
     """A fitted SVM as a linear model over the features it was fitted on."""
-    return LinearModel(classes=fz.data.classes, vocab=fz.vocab, terms=coef_terms(fz.vocab, fit.coef),
-                       intercepts=[float(b) for b in fit.intercept], names=fz.data.names,
+    if isinstance(fit, ShardedFit):
+        coefs = fit.coefficients().checkpoint(eager=True)
+        intercepts = coefs.filter(F.col("feature_id") == fit.n_features).first()["coefs"]
+        terms = fz.vocab.join(coefs, "feature_id").select("ngram", "idf", "coefs")
+    else:
+        terms, intercepts = coef_terms(fz.vocab, fit.coef), [float(b) for b in fit.intercept]
+    return LinearModel(classes=fz.data.classes, vocab=fz.vocab, terms=terms, intercepts=list(intercepts), names=fz.data.names,
                        n_docs=fz.n_docs, vocab_rows=fz.vocab_rows, spec=fz.spec,
                        params={"kind": "squared_hinge_svm", "n_iter": fit.n_iter, "converged": fit.converged, **params})
 
 
 def fit_svm(fz, train_side: DataFrame, C: float = 1.0, max_iter: int = 2000, tol: float = 1e-4):
-    """Fit the squared-hinge one-vs-rest SVM on the training side."""
+    """Fit the squared-hinge one-vs-rest SVM on the training side. A model of more
+    than DENSE_BYTES stays on the executors throughout."""
     weights_tbl = split.class_weights(train_side)
     cw = {r["label"]: float(r["weight"]) for r in weights_tbl.collect()}
     train = train_side.where(F.col("split") == "train").select(*WORD_KEY, "label")
     rows = sparse_rows(train, fz.weights, WORD_KEY).checkpoint(eager=True)
     blocks = pack_features(rows)
     try:
-        res = train_squared_hinge(blocks, len(fz.data.names), fz.vocab_rows, cw, C, max_iter, tol)
+        if 8 * len(fz.data.names) * fz.vocab_rows > DENSE_BYTES:
+            res = fit_sharded(blocks, one_vs_rest(len(fz.data.names), cw, C), fz.vocab_rows, max_iter, tol)
+        else:
+            res = train_squared_hinge(blocks, len(fz.data.names), fz.vocab_rows, cw, C, max_iter, tol)
     finally:
         blocks.unpersist()
     return svm_model(fz, res, C=C, max_iter=max_iter, tol=tol, class_weight={str(k): v for k, v in cw.items()}), res
@@ -376,8 +391,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, fit_on: str = "all")
     metrics.accuracy(pred).write.parquet(f"{out}/accuracy")
     metrics.classification_report(pred).write.parquet(f"{out}/report")
     metrics.confusion_matrix(pred).write.parquet(f"{out}/confusion")
-    spark.createDataFrame([(json.dumps({"n_iter": res.n_iter, "converged": res.converged,
-                                        "n_passes": res.n_passes}),)], "fit string").write.parquet(f"{out}/fit")
+    spark.createDataFrame([(json.dumps({"n_iter": res.n_iter, "converged": res.converged}),)], "fit string").write.parquet(f"{out}/fit")
     return pred
 
 
@@ -572,12 +586,16 @@ def _valid_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.where(F.col("error").isNull()).select("text_id", F.col("clean").alias("text"))
 
 
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid texts with the label and score of the pretrained classifier in mood_weights."""
+    scorer = emotion.linear_scorer(table(spark, data_dir, "mood_weights"))
+    return emotion.classify_text(_valid_texts(spark, data_dir), "text", scorer)
+
+
 def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-1 label and score per valid text from a scorer loaded once per
-    Python worker (here the built-in keyword lexicon)."""
-    texts = _valid_texts(spark, data_dir)
-    out = emotion.classify_text(texts, "text", emotion.keyword_scorer(EMOTION_KEYWORDS))
-    return out.select("text_id", "prediction.label", "prediction.score")
+    """Top-1 label and score per valid text from the pretrained classifier,
+    which is loaded once per Python worker."""
+    return _classified(spark, data_dir).select("text_id", "prediction.label", "prediction.score")
 
 
 def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -598,11 +616,9 @@ def recommend_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each text, label it with the scorer (loaded once per worker),
-    normalise the label and attach the curated lists."""
-    texts = _valid_texts(spark, data_dir)
-    scored = emotion.classify_text(texts, "text", emotion.keyword_scorer(EMOTION_KEYWORDS))
-    scored = scored.select("text_id", "text", F.col("prediction.label").alias("raw_label"),
+    """Validate each text, label it with the pretrained classifier, normalise the
+    label and attach the curated lists."""
+    scored = _classified(spark, data_dir).select("text_id", "text", F.col("prediction.label").alias("raw_label"),
                            F.col("prediction.score").alias("score"))
     rec = emotion.recommend_by_label(emotion.normalize_label(scored), mood_playlists(spark, data_dir))
     return rec.select("text_id", "text", "raw_label", "score", "emotion", "music_list", "loanwords")

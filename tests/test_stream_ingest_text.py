@@ -4,6 +4,7 @@ curated lists."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexspark.operators import emotion, requests
+from lexspark.operators.emotion import classify_text, linear_scorer
 from lexspark.plans import service
 from lexspark.streaming.scoring import read_sink, run_scoring_stream
 
@@ -103,3 +105,13 @@ def test_keyword_labels_split_each_text_once(spark):
     assert {r["id"]: r["raw_label"] for r in out.collect()} == {1: "joy", 2: "joy", 3: "unknown", 4: "unknown", 5: "fear"}
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_linear_text_classifier(spark):
+    # Made-up weights and texts for the test.
+    weights = spark.createDataFrame([("Joy", "", 0.5), ("Joy", "glad", 2.0), ("calm", "", 0.0), ("calm", "é", 1.0), ("calm", "é", 1.0)],
+                                    "label string, token string, weight double")
+    texts = spark.createDataFrame([(1, "GLAD é é"), (2, "É é!"), (3, "other"), (4, "")], "text_id long, text string")
+    got = classify_text(texts, "text", linear_scorer(weights)).select("text_id", "prediction.*").orderBy("text_id").collect()
+    share = lambda a, b: pytest.approx(1 / (1 + math.exp(b - a)))
+    assert [tuple(r) for r in got] == [(1, "Joy", share(2.5, 2.0)), (2, "calm", share(2.0, 0.5)), (3, "Joy", share(0.5, 0)), (4, "Joy", share(0.5, 0))]

@@ -4,8 +4,9 @@ Licence notices are held as templates in a positional index from word to
 (template, position). Of each template, only the words with the highest IDF
 over the corpus are looked up, enough of them to miss no alignment:
 where several of them keep the distances they have in a template, the template
-is aligned there and scored by the share of its word weight found in place. A label needs the template's key
-phrase as well. Three short base phrases are located everywhere they stand.
+is aligned there. Alignments a few words apart are taken together, so a notice may
+have words put in or left out. They are scored by the share of the template's word
+weight that stands in place in any of them. A label needs the template's key phrase as well. Three short base phrases are located everywhere they stand.
 """
 
 from __future__ import annotations
@@ -37,13 +38,19 @@ TEMPLATES = (
      "redistribution and use in source and binary forms with or without modification are permitted provided that "
      "the following conditions are met"),
     ("mpl", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
-    ("isc", "permission to use copy modify and or distribute this software",
+    ("isc", "distribute this software for any purpose with or without fee",
      "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "gnu lesser general public license", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "gnu affero general public license", "under the terms of the gnu affero general public license as published by the free software foundation"),
+    ("unlicense", "unencumbered software released into the public domain", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "cc0 1 0 universal", "licensed under cc0 1 0 universal public domain dedication"),
     ("cc-by", "licensed under cc by", "licensed under cc by 4 0"),
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
 )
 MIN_SHARE = 0.6
+#: Alignments of a template that start up to this many words apart are taken together.
+SHIFT = 4
 
 
 class TemplateIndex:
@@ -85,20 +92,21 @@ class TemplateIndex:
             for t, pos in self.postings.get(w, ()):
                 votes.update((t, i - pos) for i in places)
         labels, best = set(), 0.0
-        for (t, start), n in votes.items():
+        for t, start in votes:
             label, key, template = self.templates[t]
-            if n < 2 or (share := self.share(words, start, t)) < MIN_SHARE:
+            starts = range(start - SHIFT, start + SHIFT + 1)
+            if sum(votes.get((t, s), 0) for s in starts) < 2 or (share := self.share(words, starts, t)) < MIN_SHARE:
                 continue
-            near = words[max(0, start):start + len(template)]
+            near = words[max(0, starts[0]):starts[-1] + len(template)]
             if any(near[i:i + len(key)] == key for i in range(len(near) - len(key) + 1)):
                 labels.add(label)
                 best = max(best, share)
         return base, labels, best
 
-    def share(self, words: list[bytes], start: int, t: int) -> float:
-        """Share of a template's weight that stands in place when it begins at ``start``."""
-        template = self.templates[t][2]
-        there = sum(self.idf.get(w, 1.0) for i, w in enumerate(template, start) if 0 <= i < len(words) and words[i] == w)
+    def share(self, words: list[bytes], starts: range, t: int) -> float:
+        """Share of a template's weight that stands in place when it begins at any of ``starts``."""
+        there = sum(self.idf.get(w, 1.0) for i, w in enumerate(self.templates[t][2])
+                    if any(0 <= s + i < len(words) and words[s + i] == w for s in starts))
         return there / self.weight[t]
 
 

@@ -231,13 +231,20 @@ def block_links(rows: DataFrame) -> DataFrame:
 
 def in_blocks(members: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows for block_links. ``members`` has block, id and query; ``blocks`` has
-    block and size, the shingles of all its members. A large block is dealt to
-    several parts, and documents with ``query`` set search all of them."""
-    parts = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")
-    placed = members.join(blocks.select("block", parts.alias("parts")), "block").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    visits = F.when(F.col("query"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
-    role = F.when(F.col("part") != F.col("own"), 2).otherwise(F.col("query").cast("int"))
-    visits = written(placed.withColumn("part", F.explode(visits)).select("block", "part", role.alias("role"), "id"), "visits")
+    block, size and asking, the shingles of all its members and of those with
+    ``query`` set. A large block is dealt to parts, and its searching documents to
+    slices. Each part meets each slice in a task of its own, so no task reads more
+    than one of both. Where all members search, every pair of parts meets once."""
+    count = lambda size: F.greatest(F.ceil(F.col(size) / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    shares = blocks.select("block", count("size").alias("parts"), count("asking").alias("slices"), (F.col("asking") == F.col("size")).alias("even"))
+    placed = (members.join(shares, "block").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+              .withColumn("mine", F.pmod(F.xxhash64("id"), "slices").cast("int")))
+    indexed = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda s: F.struct(F.col("own").alias("part"), s.alias("slice")))
+    searched = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(p.alias("part"), F.col("mine").alias("slice")))
+    visits = F.explode(F.when(F.col("query"), F.array_union(indexed, searched)).otherwise(indexed))
+    role = F.when(F.col("v.part") != F.col("own"), 2).otherwise((F.col("query") & (F.col("v.slice") == F.col("mine"))).cast("int"))
+    visits = written(placed.withColumn("v", visits).filter("not even or v.part <= v.slice").select(
+        "block", (F.col("v.part") * F.col("slices") + F.col("v.slice")).alias("part"), role.alias("role"), "id"), "visits")
     return sets.select("id", "hashes").join(checked_broadcast(visits, 40), "id")
 
 
@@ -263,7 +270,8 @@ def families(sets: DataFrame) -> DataFrame:
 def family_links(sets: DataFrame) -> DataFrame:
     """Links between documents of the same family."""
     members = sets.select(F.col("grp").alias("block"), "id", "n", F.lit(True).alias("query"))
-    blocks = written(members.groupBy("block").agg(F.sum("n").alias("size"), F.count("*").alias("docs")).filter("docs > 1"), "families")
+    blocks = written(members.groupBy("block").agg(F.sum("n").alias("size"), F.sum("n").alias("asking"), F.count("*").alias("docs"))
+                     .filter("docs > 1"), "families")
     return block_links(in_blocks(members.drop("n"), blocks, sets))
 
 
@@ -285,7 +293,8 @@ def remaining_links(sets: DataFrame) -> DataFrame:
     hosts = (lists.groupBy("h", "grp").agg(F.count("*").alias("docs")).groupBy("h")
              .agg(F.max_by("grp", F.struct("docs", "grp")).alias("block"), F.count("*").alias("groups")).filter("groups > 1"))
     members = written(lists.join(hosts, "h").select("block", "id", "n", (F.col("grp") != F.col("block")).alias("query")).distinct(), "members")
-    blocks = members.groupBy("block").agg(F.sum("n").alias("size"))
+    asking = F.sum(F.when(F.col("query"), F.col("n")).otherwise(0))
+    blocks = members.groupBy("block").agg(F.sum("n").alias("size"), asking.alias("asking"))
     return block_links(in_blocks(members.drop("n"), blocks, sets))
 
 

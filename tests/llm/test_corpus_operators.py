@@ -91,6 +91,23 @@ def test_all_notices_of_a_text_are_found():
         assert license_scan.TemplateIndex(idf).scan(words)[1] == {label for label, _, _ in license_scan.TEMPLATES}
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("Permission is hereby granted, free of charge, to any legal person obtaining a copy of this software and associated "
+     "documentation files, to deal in the Software without restriction", "mit"),
+    ("Redistribution and use in source and binary forms, with or without any modification, are permitted provided that the "
+     "following conditions are met", "bsd"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("You may redistribute the results and use this copy for any purpose, with or without a fee, on the terms of the seller", None)])
+def test_notices_may_differ_by_a_few_words(notice, label):
+    words = notice.encode().translate(license_scan.LETTERS).split()
+    assert license_scan.TemplateIndex({}).scan([b"so"] * 9 + words + [b"on"] * 9)[1] == ({label} if label else set())
+
+
+def test_large_families_are_searched_in_parts(docs, texts, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 300)
+    assert by_id(ngram_join.near_duplicates(docs), "n_shingles", "component_id") == brute.near(texts)
+
+
 def test_mix_meets_its_targets(docs, texts):
     rows = mixing.mix_shares(docs, block_words=64).collect()
     sizes = {i: len((t or "").split()) for i, t in texts.items()}

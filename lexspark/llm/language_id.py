@@ -114,6 +114,7 @@ def sampled(labelled: DataFrame, per_language: int) -> DataFrame:
     rows = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("_order"))
     share = F.lit(4.0 * per_language) / F.col("n")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).select("lang", (share * 2.0 ** 64 - 2.0 ** 63).alias("_end"))
+    sizes = checked_broadcast(written(sizes, "language-sizes"), 40)
     order = Window.partitionBy("lang").orderBy("_order", "doc_id")
     picked = (rows.join(sizes, "lang").filter(F.col("_order") <= F.col("_end"))
               .withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_language)
@@ -162,19 +163,19 @@ def fit(train: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageMo
 
 
 def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text the model rejects. Every row passes
-    through the classifier as it is, so none needs an id and nothing is shuffled."""
+    """``docs`` without the rows whose text the model rejects. Every row is judged
+    where it lies, so none needs an id and nothing is shuffled."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found = shared.value.predict(list(text_bytes(part.column("text"))))
-                yield part.filter(pa.array([not rejected for _, _, rejected in found], pa.bool_()))
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        found = []
+        for at in range(0, len(texts), 256):
+            found += [not rejected for _, _, rejected in shared.value.predict(list(text_bytes(texts[at:at + 256])))]
+        return pa.array(found, pa.bool_())
 
     python_ready(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.filter(known("text"))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -25,6 +25,20 @@ STRICT_TERMS = ("adult", "casino", "escort", "gambling", "hentai", "malware", "p
 SOFT_TERMS = ("ads", "bet", "bets", "bonus", "cheap", "click", "crack", "discount", "free", "jackpot", "loan",
               "loans", "pills", "poker", "prize", "promo", "slots", "track", "win", "winner")
 MIN_SOFT = 2
+#: Terms of the largest vocabulary that is sent to every task.
+MAX_TERMS = 200_000
+
+
+def load_terms(terms: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Strict and soft terms of a table (term, strict), lower-cased and without
+    spaces around them. A term listed as both is strict, a null in ``strict``
+    means soft, and null and blank terms are left out. More than MAX_TERMS rows are an error."""
+    listed = terms.select("term", "strict").filter("trim(term) != ''").distinct().limit(MAX_TERMS + 1).collect()
+    if len(listed) > MAX_TERMS:
+        raise ValueError(f"the url vocabulary has more than {MAX_TERMS} terms")
+    strict = {r["term"].strip().lower() for r in listed if r["strict"]}
+    soft = {r["term"].strip().lower() for r in listed} - strict
+    return tuple(sorted(strict)), tuple(sorted(soft))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -60,6 +74,8 @@ def term_automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasic
 
 def term_hits(text: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
     """Numbers of different strict and soft terms that stand alone in ``text``."""
+    if not len(automaton):
+        return 0, 0
     found = set()
     for end, (term, is_strict) in automaton.iter(text):
         start = end - len(term) + 1
@@ -96,6 +112,8 @@ def judge_urls(pages: DataFrame, rules=RULES, strict: tuple[str, ...] = STRICT_T
                          "hits.n_strict", "hits.n_soft")
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the url of every crawled page."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"))
+def filter_urls(spark: SparkSession, data_dir: str, terms_path: str | None = None) -> DataFrame:
+    """Judge the url of every crawled page, with the vocabulary in the Parquet
+    table at ``terms_path`` (term, strict) or, without one, the terms above."""
+    strict, soft = load_terms(spark.read.parquet(terms_path)) if terms_path else (STRICT_TERMS, SOFT_TERMS)
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), strict=strict, soft=soft)

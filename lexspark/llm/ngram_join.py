@@ -137,8 +137,8 @@ def likely_documents(signed: DataFrame, classes: DataFrame, spare: int) -> DataF
 def open_documents(sets: DataFrame, spare: int) -> DataFrame:
     """Documents of ``sets`` (id, grp, n, low) that may have a partner in another group."""
     lists = sets.select("id", "grp", "n", F.explode("low").alias("h"))
-    mixed = lists.groupBy("h").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).filter("a < b").select("h")
-    return enough(lists.join(mixed, "h").groupBy("id", "n").agg(F.count("*").alias("common")), spare).select("id")
+    mixed = written(lists.groupBy("h").agg(F.min("grp").alias("a"), F.max("grp").alias("b")).filter("a < b").select("h"), "mixed-hashes")
+    return enough(lists.join(checked_broadcast(mixed, 16), "h").groupBy("id", "n").agg(F.count("*").alias("common")), spare).select("id")
 
 
 class BlockIndex:
@@ -291,7 +291,9 @@ def remaining_links(sets: DataFrame) -> DataFrame:
         sets = sets.join(checked_broadcast(open_, 16), "id")
     lists = lowest(sets, 0).select("id", "grp", "n", F.explode("low").alias("h"))
     hosts = (lists.groupBy("h", "grp").agg(F.count("*").alias("docs")).groupBy("h")
-             .agg(F.max_by("grp", F.struct("docs", "grp")).alias("block"), F.count("*").alias("groups")).filter("groups > 1"))
+             .agg(F.max_by("grp", F.struct("docs", "grp")).alias("block"), F.count("*").alias("groups"))
+             .filter("groups > 1").select("h", "block"))
+    hosts = checked_broadcast(written(hosts, "hosts"), 24)  # written first, so that a hash of a large family isn't joined in one task
     members = written(lists.join(hosts, "h").select("block", "id", "n", (F.col("grp") != F.col("block")).alias("query")).distinct(), "members")
     asking = F.sum(F.when(F.col("query"), F.col("n")).otherwise(0))
     blocks = members.groupBy("block").agg(F.sum("n").alias("size"), asking.alias("asking"))

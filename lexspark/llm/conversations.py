@@ -18,9 +18,10 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lexspark.llm.common import SPACES, python_ready, written
 
@@ -35,9 +36,9 @@ _FAR = 1 << 50
 #: How the rest of a conversation goes on.
 _OVER, _ASSISTANT, _USER, _SYSTEM = range(4)
 
-_STEPS = "array<struct<edit:string,row:long,role:string>>"
-_REPAIR = ("conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "
-           f"audit string, steps {_STEPS}")
+_STEPS = pa.list_(pa.struct({"edit": pa.string(), "row": pa.int64(), "role": pa.string()}))
+_REPAIR = pa.schema([(name, pa.int64()) for name in ("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+                    + [("audit", pa.string()), ("steps", _STEPS)])
 
 
 class _Piece:
@@ -142,18 +143,22 @@ def cheapest_edits(turns: list[tuple[str, str | None]]) -> tuple[int, str]:
     return cost, "".join(audit)
 
 
-def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (conv_id, row, turn, initial, fault) come sorted by conversation and turn."""
-    columns = [c.split()[0] for c in _REPAIR.split(", ")]
-    rows = (r for batch in batches for r in batch.itertuples(index=False, name=None))
+    rows = (r for batch in batches for r in zip(*(column.to_pylist() for column in batch.columns)))
     done, held = [], 0
+
+    def results() -> pa.RecordBatch:
+        columns = zip(*done) if done else [()] * len(_REPAIR)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _REPAIR)], schema=_REPAIR)
+
     for conv_id, group in groupby(rows, key=lambda r: r[0]):
         ids, numbers, turns = [], set(), []
         for _, row, turn, initial, fault in group:
             ids.append(row)
             turns.append((initial, fault or None))
-            if turn == turn and turn is not None:
-                numbers.add(int(turn))
+            if turn is not None:
+                numbers.add(turn)
         cost, audit = cheapest_edits(turns)
         left, rest, steps = sum(audit.count(c) for c in "KRI"), iter(ids), []
         for edit in audit:
@@ -166,9 +171,9 @@ def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done.append((conv_id, gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")), illegal, cost, audit, steps))
         held += len(turns)
         if held >= HELD_TURNS:
-            yield pd.DataFrame(done, columns=columns)
+            yield results()
             done, held = [], 0
-    yield pd.DataFrame(done, columns=columns)
+    yield results()
 
 
 def numbered_turns(turns: DataFrame) -> DataFrame:
@@ -188,8 +193,9 @@ def repairs(turns: DataFrame) -> DataFrame:
     A turn is blank, else a duplicate of an earlier one with the same role and
     text, else truncated when it does not end a sentence. Blank and duplicate
     turns must go. steps lists the edits with the row that each applies to and
-    the role that it gives. No turns give no rows. A conversation's turns, but
-    not their texts, must fit in the memory of a task.
+    the role that it gives. Turns without a conv_id form one conversation. No
+    turns give no rows. A conversation's turns, but not their texts, must fit in
+    the memory of a task.
     """
     trimmed = F.rtrim("text", F.lit(SPACES))
     marks = turns.select("conv_id", "row", "turn", "role", F.xxhash64("text").alias("h"), F.length("text").alias("n"),
@@ -200,7 +206,8 @@ def repairs(turns: DataFrame) -> DataFrame:
     order = [F.asc("conv_id"), F.asc_nulls_first("turn"), F.asc("role"), F.asc("h"), F.asc("row")]
     python_ready(turns.sparkSession)
     return (marks.withColumn("copy", copy).withColumn("fault", fault).repartition("conv_id").sortWithinPartitions(*order)
-            .select("conv_id", "row", "turn", F.substring("role", 1, 1).alias("initial"), "fault").mapInPandas(_align, _REPAIR))
+            .select("conv_id", "row", "turn", F.substring("role", 1, 1).alias("initial"), "fault")
+            .mapInArrow(_align, from_arrow_schema(_REPAIR)))
 
 
 def repaired_turns(turns: DataFrame, found: DataFrame) -> DataFrame:
@@ -219,7 +226,7 @@ def repair_report(turns: DataFrame) -> DataFrame:
     turns = numbered_turns(turns)
     found = written(repairs(turns), "repairs")
     line = F.struct("at", F.concat("role", F.lit(":"), "text").alias("line"))
-    digests = repaired_turns(turns, found).groupBy("conv_id").agg(
+    digests = repaired_turns(turns, found).groupBy(F.col("conv_id").alias("_conv")).agg(
         F.sha2(F.array_join(F.sort_array(F.collect_list(line))["line"], "\n"), 256).alias("repaired_sha256"))
-    return found.drop("steps").join(digests, "conv_id", "left").withColumn(
+    return found.drop("steps").join(digests, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").drop("_conv").withColumn(
         "repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))

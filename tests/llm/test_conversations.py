@@ -66,3 +66,12 @@ def test_report(spark):
                    3: (0, 1, 0, 0, 0, 2, "D", sha("")),
                    4: (0, 0, 0, 0, 1, 1, "KR", sha("user:So.", "assistant:Yes. "))}
     assert conversations.repair_report(turns.filter("false")).count() == 0
+
+
+def test_turns_without_a_conversation_form_one(spark):
+    # Made-up turns; the large id would lose its last digit as a floating-point number.
+    large = 2**60 + 1
+    rows = [(c, t, r, f"{r} {t}.") for c in (None, large) for t, r in enumerate(["user", "assistant", "user", "assistant"])]
+    found = conversations.repair_report(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(4))
+    digest = hashlib.sha256("\n".join(f"{r}:{text}" for _, _, r, text in rows[:4]).encode()).hexdigest()
+    assert {(r["conv_id"], r["audit"], r["repaired_sha256"]) for r in found.collect()} == {(None, "KKKK", digest), (large, "KKKK", digest)}

@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lexspark.operators.svm import fit_models, joined, one_vs_rest, pack_features
+from lexspark.operators.svm import confusion, fit_models, joined, one_vs_rest, pack_features
 from lexspark.operators.svm_sharded import fit_sharded
-from lexspark.plans import jobs
+from lexspark.plans import jobs, model_jobs
 
 
 @pytest.mark.parametrize("k", [3, 2])
@@ -38,3 +38,16 @@ def test_a_large_model_is_trained_in_shards(spark, small_dir, monkeypatch):
     values = lambda model: {(r["label"], r["ngram"]): r["coef"] for r in model.coef_table().collect()}
     want, got = values(dense), values(sharded)
     assert set(got) == set(want) and max(abs(got[x] - want[x]) for x in want) < 0.1
+
+
+@pytest.mark.parametrize("k", [3, 2])
+def test_folds_are_judged_in_shards(spark, k, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = [(i % k, i // k % 2, list(range(5)), (rng.normal(size=5) + (np.arange(5) % k == i % k)).tolist()) for i in range(60)]
+    blocks = pack_features(spark.createDataFrame(rows, "label int, fold int, idx array<int>, val array<double>"), fold="fold", rows_per_block=25)
+    kinds = joined([one_vs_rest(k, {}, c, left_out=fold) for c in (0.1, 1.0) for fold in range(2)])
+    dense = fit_models(blocks, kinds, 5)
+    want = confusion(blocks, kinds, dense.coef, dense.intercept, k)
+    monkeypatch.setattr(jobs, "DENSE_BYTES", 0)
+    monkeypatch.setattr(model_jobs, "fit_models", None)  # no weights may reach the driver
+    assert model_jobs._cross_validated(blocks, kinds, 5, 4, k).tolist() == want.tolist() and want.sum() == 120

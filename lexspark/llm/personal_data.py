@@ -3,7 +3,7 @@
 Strict patterns find what is certain. Beyond them, loose generators propose
 overlapping spans: numbers in any grouping, and addresses with spaces or a
 spelled-out "at" and "dot". Boosted trees score each proposal by its format and
-surroundings. They learn from the texts at hand, with the strict spans as
+surroundings. They learn from all texts at hand, with the strict spans as
 examples, but never see what makes those strict (the plus sign, the at sign, a
 valid checksum), so they also know the same data in another dress. A proposal
 counts when its score passes its kind's threshold: at least one half, and high enough
@@ -23,11 +23,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm.common import checked_broadcast, python_ready, written
+from lexspark.llm.common import python_ready, written
 
 KINDS = ("email", "ip", "card", "phone")
-#: The trees are fitted on the proposals in at most this many texts.
-SAMPLE_TEXTS = 5000
+#: Examples that one task holds while the trees are fitted.
+TASK_EXAMPLES = 20_000
 #: Fewer examples than this, for or against, teach nothing.
 MIN_EXAMPLES = 20
 PRECISION = 0.95
@@ -151,19 +151,20 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(features, pa.list_(pa.float64()))], ["left_out", "kind", "label", "x"])
 
 
-def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> SpanModel:
-    """Fit on the ``sample_texts`` texts of ``docs`` (doc_id, text) with the
-    smallest hashed ids. Too few examples give a model that adds no spans."""
+def fit(docs: DataFrame) -> SpanModel:
+    """Fit on the proposals in three quarters of the texts of ``docs`` (text), and
+    set the thresholds by all the others. Equal texts fall on the same side. Too
+    few examples give a model that adds no spans."""
     python_ready(docs.sparkSession)
-    keyed = docs.filter("text is not null and doc_id is not null").select(F.xxhash64("doc_id").alias("key"), "text")
-    picked = written(keyed.select("key").distinct().orderBy("key").limit(sample_texts), "pii-sample")
-    examples = written(keyed.join(checked_broadcast(picked, 16), "key", "left_semi").mapInArrow(
+    keyed = docs.filter("text is not null").select(F.xxhash64("text").alias("key"), "text")
+    examples = written(keyed.mapInArrow(
         _examples, "left_out boolean, kind string, label double, x array<double>"), "pii-examples")
     counts = {(r["left_out"], r["label"]): r["count"] for r in examples.groupBy("left_out", "label").count().collect()}
     if min(counts.get((False, label), 0) for label in (0.0, 1.0)) < MIN_EXAMPLES:
         return SpanModel()
+    tasks = sum(counts.values()) // TASK_EXAMPLES + 1
     examples = examples.withColumn("features", array_to_vector("x"))
-    boosted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(examples.filter("not left_out").coalesce(4))
+    boosted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(examples.filter("not left_out").coalesce(tasks))
     trees = [(weight, _nested(tree._call_java("rootNode"))) for weight, tree in zip(boosted.treeWeights, boosted.trees)]
     score = F.floor(vector_to_array("probability")[1] * 1000) / 1000
     scored: dict[str, list] = {}

@@ -61,6 +61,11 @@ def test_look_alikes_are_added(docs):
     assert sum("<email>" in (t or "") for t in clean) == 80 and not any("@" in (t or "") for t in clean)
 
 
+def test_rare_examples_are_all_learnt_from(spark, docs):
+    plain = spark.range(1000, 150_000).selectExpr("id as doc_id", "concat('nothing here ', id % 7) as text", "1 as spans", "'' as certain")
+    assert {"email", "phone"} <= set(personal_data.fit(docs.union(plain)).thresholds)
+
+
 def test_too_few_examples_add_nothing(docs):
     model = personal_data.fit(docs.filter("doc_id < 5"))
     assert model.thresholds == {} and model.spans("call 1 (743) 555-3824") == ([], [])

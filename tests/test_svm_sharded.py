@@ -51,3 +51,18 @@ def test_folds_are_judged_in_shards(spark, k, monkeypatch):
     monkeypatch.setattr(jobs, "DENSE_BYTES", 0)
     monkeypatch.setattr(model_jobs, "fit_models", None)  # no weights may reach the driver
     assert model_jobs._cross_validated(blocks, kinds, 5, 4, k).tolist() == want.tolist() and want.sum() == 120
+
+
+def test_frequent_features_cost_few_iterations(spark):
+    rng = np.random.default_rng(5)
+    share = np.array([0.9, 0.5, 0.2, 0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.001])
+    rows = []
+    for i in range(6000):
+        idx = np.flatnonzero(rng.random(10) < share)
+        rows.append((int(rng.random() < 0.3 + 0.4 * (idx % 2 == 0).mean()) if len(idx) else i % 2, idx.tolist(), [1.0] * len(idx)))
+    blocks = pack_features(spark.createDataFrame(rows, "label int, idx array<int>, val array<double>"))
+    assert fit_sharded(blocks, one_vs_rest(2, {}), 10, max_iter=18).converged
+
+
+def test_no_large_weights_pass_through_the_driver():
+    assert jobs.in_shards(3, 50_000) and not jobs.in_shards(3, 7_000)

@@ -91,13 +91,24 @@ def assign_entries(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
 
     Output: ``src_file, entry_line, line_no, line``.
     """
+    return _assigned(lines, bucket_lines).drop("_bucket")
+
+
+def _assigned(lines: DataFrame, bucket_lines: int) -> DataFrame:
+    """The lines of ``assign_entries``, still placed by their ``_bucket``."""
     base = markup_lines(lines, bucket_lines)
     opens = F.when(F.col("markup").rlike(ENTRY_OPEN), F.col("line_no"))
     closes = F.when(F.col("markup").rlike(ENTRY_CLOSE), F.col("line_no"))
 
-    # Per bucket, the last opening and closing line; carried into later buckets.
-    summary = base.groupBy("src_file", "_bucket").agg(
-        F.max(opens).alias("_bo"), F.max(closes).alias("_bc"))
+    # Per bucket, the last opening and closing line; carried into later buckets. They are
+    # found among the few lines with a comment mark or the tag's name, so that the lines
+    # are not all moved a second time. Buckets without such lines take part as well.
+    tags = markup_lines(lines.where(F.col("line").rlike("entry|<!--|-->")), bucket_lines).select(
+        "src_file", "_bucket", opens.alias("_open"), closes.alias("_close"))
+    none = F.lit(None).cast("long")
+    buckets = lines.select("src_file", F.expr(f"line_no div {int(bucket_lines)}").alias("_bucket")).distinct()
+    summary = tags.unionByName(buckets.select("*", none.alias("_open"), none.alias("_close"))).groupBy(
+        "src_file", "_bucket").agg(F.max("_open").alias("_bo"), F.max("_close").alias("_bc"))
     carry = summary.select(
         "src_file", "_bucket",
         F.max("_bo").over(_earlier_buckets()).alias("_co"),
@@ -114,19 +125,20 @@ def assign_entries(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
     closed = F.greatest("_c", "_cc")
     return (tagged
             .where(start.isNotNull() & (closed.isNull() | (start > closed)))
-            .select("src_file", start.alias("entry_line"), "line_no", "line"))
+            .select("src_file", "_bucket", start.alias("entry_line"), "line_no", "line"))
 
 
 def entry_texts(lines: DataFrame, bucket_lines: int = 1 << 17) -> DataFrame:
     """One row per entry: ``src_file, entry_line, n_lines, raw`` where raw is
     the entry's lines joined with LF, from its opening to its closing line."""
-    tagged = assign_entries(lines, bucket_lines)
-    grouped = tagged.groupBy("src_file", "entry_line").agg(
+    # An entry's lines are joined where they lie, so that texts are moved, not single lines.
+    parts = _assigned(lines, bucket_lines).groupBy("src_file", "_bucket", "entry_line").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_ls"))
-    return grouped.select(
-        "src_file", "entry_line",
-        F.size("_ls").alias("n_lines"),
-        F.array_join(F.transform("_ls", lambda x: x["line"]), "\n").alias("raw"))
+    text = F.when(F.exists("_ls", lambda x: x["line"].isNotNull()), F.array_join(F.col("_ls.line"), "\n"))
+    return (parts.select("src_file", "entry_line", "_bucket", F.size("_ls").alias("_n"), text.alias("_text"))
+            .groupBy("src_file", "entry_line")
+            .agg(F.sum("_n").cast("int").alias("n_lines"), F.sort_array(F.collect_list(F.struct("_bucket", "_text"))).alias("_parts"))
+            .select("src_file", "entry_line", "n_lines", F.array_join(F.col("_parts._text"), "\n").alias("raw")))
 
 
 def _unmark(c):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lexspark.operators import catalog as cat
 from lexspark.operators import dictionary, prepare
 from lexspark.sources import sinks
-from lexspark.sources.lexicon import read_dictionary
+from lexspark.sources.lexicon import entry_texts, read_dictionary
 
 DUMP = """<?xml version="1.0" encoding="UTF-8"?>
 <!DOCTYPE lexicon [
@@ -202,3 +202,12 @@ def test_catalog_json_lines(spark, tmp_path):
     back = {r["code"]: [w.asDict() for w in r["words"]] for r in spark.read.json(path).collect()}
     nested = {r["code"]: [w.asDict() for w in r["words"]] for r in cat.group_catalog(rows, meta).collect()}
     assert back == nested
+
+
+def test_entries_are_moved_as_texts(spark, capsys):
+    lines = spark.createDataFrame([("a.xml", i, line) for i, line in enumerate(["<entry>", *"bcdefg", "</entry>"])],
+                                  "src_file string, line_no long, line string")
+    texts = entry_texts(lines, bucket_lines=2)
+    assert [(r["entry_line"], r["n_lines"], r["raw"]) for r in texts.collect()] == [(0, 8, "<entry>\nb\nc\nd\ne\nf\ng\n</entry>")]
+    texts.explain()
+    assert "partial_collect_list(struct(_bucket" in capsys.readouterr().out

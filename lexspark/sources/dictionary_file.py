@@ -11,6 +11,9 @@ are put together again, and the entries are parsed as those of a line table.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ CLOSE = "</entry>"
 COMMENT, CDATA = "<!--", "<![CDATA["
 MARKUP, IN_COMMENT, IN_CDATA = range(3)
 _OPENED = {MARKUP: "", IN_COMMENT: COMMENT, IN_CDATA: CDATA}
+# How a text is left for each state in which it may be entered, two bits each, is one
+# small number. A text without marks is left as it was entered.
+_SAME = MARKUP | IN_COMMENT << 2 | IN_CDATA << 4
 _SECTION = r"<!\[CDATA\[.*?\]\]>"
 
 
@@ -33,21 +39,29 @@ def _left_as(text: Column) -> Column:
             .when((cdata == 0) | ((comment > 0) & (comment < cdata)), IN_COMMENT).otherwise(IN_CDATA))
 
 
+def _left(leaves: Column, entered: Column) -> Column:
+    """The state in which a text is left that is entered in the state ``entered``."""
+    return F.call_function("shiftright", leaves, entered * 2).bitwiseAND(3)
+
+
+def _then(first: int, second: int) -> int:
+    """How two texts in a row are left."""
+    return sum((second >> 2 * (first >> 2 * state & 3) & 3) << 2 * state for state in _OPENED)
+
+
 def _chained(rows: pd.DataFrame) -> pd.DataFrame:
     """The states before and after each piece of a block, or each block of a
-    file, for the three states in which the whole may start."""
-    before, after, now = [], [], [MARKUP, IN_COMMENT, IN_CDATA]
+    file, for the three states in which the whole may start. A block can have
+    very many pieces, so each takes a few bytes only."""
     rows = rows.sort_values("at")
-    for leaves in rows["leaves"]:
-        before.append(now)
-        now = [int(leaves[state]) for state in now]
-        after.append(now)
-    return rows.assign(before=before, after=after)[["src_file", "block", "at", "before", "after"]]
+    states = np.fromiter(accumulate(rows["leaves"].tolist(), lambda now, leaves: now if leaves == _SAME else _then(now, leaves),
+                                    initial=_SAME), dtype=np.int8, count=len(rows) + 1)
+    return rows.assign(before=states[:-1], after=states[1:])[["src_file", "block", "at", "before", "after"]]
 
 
 def _chain(rows: DataFrame, *group: str) -> DataFrame:
     return rows.select("src_file", "block", "at", "leaves").groupBy(*group).applyInPandas(
-        _chained, "src_file string, block long, at long, before array<int>, after array<int>")
+        _chained, "src_file string, block long, at long, before byte, after byte")
 
 
 def pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -59,12 +73,13 @@ def pieces(spark: SparkSession, path: str) -> DataFrame:
                 F.monotonically_increasing_id().alias("at"), F.col("value").alias("text")).write.parquet(folder)
     rows = spark.read.parquet(folder)
     marked = F.col("text").rlike(r"<!--|-->|<!\[CDATA\[|\]\]>")
-    leaves = [F.when(marked, _left_as(F.concat(F.lit(opened), "text"))).otherwise(state) for state, opened in _OPENED.items()]
-    inner = _chain(rows.withColumn("leaves", F.array(*leaves)), "src_file", "block")
+    comment, cdata = (_left_as(F.concat(F.lit(_OPENED[state]), "text")) for state in (IN_COMMENT, IN_CDATA))
+    leaves = F.when(marked, _left_as(F.col("text")) + comment * 4 + cdata * 16).otherwise(_SAME)
+    inner = _chain(rows.withColumn("leaves", leaves.cast("byte")), "src_file", "block")
     blocks = inner.groupBy("src_file", "block").agg(F.max_by("after", "at").alias("leaves")).withColumn("at", F.col("block"))
-    start = _chain(blocks, "src_file").select("src_file", "block", F.col("before")[MARKUP].alias("_start"))
-    known = inner.join(start, ["src_file", "block"]).select("at", F.col("before")[F.col("_start")].alias("enters"),
-                                                            F.col("after")[F.col("_start")].alias("ends"))
+    start = _chain(blocks, "src_file").select("src_file", "block", _left(F.col("before"), F.lit(MARKUP)).alias("_start"))
+    known = inner.join(start, ["src_file", "block"]).select("at", _left(F.col("before"), F.col("_start")).alias("enters"),
+                                                            _left(F.col("after"), F.col("_start")).alias("ends"))
     return rows.join(known, "at")
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pytest
 
 from compare import rows_of
+from lexspark.sources import dictionary_file
 from lexspark.sources.dictionary_file import read_dictionary_file
 from lexspark.sources.lexicon import read_dictionary
 
@@ -53,3 +55,11 @@ def test_file_equals_line_table(spark, small_dir, tmp_path, split_bytes):
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_dictionary_file(spark, str(tmp_path / "none.xml"))
+
+
+def test_the_state_of_a_piece_takes_a_few_bytes():
+    same, opens = dictionary_file._SAME, 1 | 1 << 2 | 2 << 4  # the second starts a comment where there is none
+    rows = pd.DataFrame({"src_file": "a.xml", "block": 0, "at": range(50_000), "leaves": [same] * 49_999 + [opens]})
+    found = dictionary_file._chained(rows)
+    assert found[["before", "after"]].memory_usage(index=False, deep=True).sum() <= 2 * len(rows)
+    assert found["after"].tolist()[-2:] == [same, opens]

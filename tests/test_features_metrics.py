@@ -4,6 +4,8 @@ metrics against values worked out by hand."""
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -175,3 +177,13 @@ def test_leakage_finds_words_on_both_sides(spark):
         sides.setdefault(w, set()).add(s)
     want = sorted(r for r in rows if len(sides[r[0]]) == 2)
     assert got == want and {r[0] for r in got} == {"ア", "ウ"}
+
+
+def test_ngrams_are_counted_within_their_row(spark):
+    words = ["ババババ", "ア", "", "ラララ ラ"]
+    rows = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "id int, word string")
+    counts = term_counts(rows, ["id"])
+    grams = {r["id"]: Counter(r["g"]) for r in rows.select("id", char_wb_ngrams("word").alias("g")).collect()}
+    assert sorted(map(tuple, counts.collect())) == sorted((i, g, n) for i, found in grams.items() for g, n in found.items())
+    # No task gathers the n-grams of all its rows to count them.
+    assert not re.search(r"Aggregate \[[^\]]*ngram", counts._jdf.queryExecution().optimizedPlan().toString())

@@ -103,13 +103,13 @@ def not_landed(batch: DataFrame, key: str, target: str) -> DataFrame:
     return batch.join(keys, match, "left_anti")
 
 
-def land(rows: DataFrame, key: str, target: str) -> None:
+def land(rows: DataFrame, target: str) -> None:
     """Append rows to the table at ``target`` as one job, partitioned by DAY
     where they have it."""
     if DAY in rows.columns:
-        # Range-partitioned by (day, key): even tasks, a busy day spread over
-        # several of them, and each task writes files for a few days only.
-        rows.repartitionByRange(DAY, key).write.mode("append").partitionBy(DAY).parquet(target)
+        # Each task writes files for a few days only, and a busy day is spread over several
+        # tasks. Unlike a range partitioning, this does not compute the rows twice.
+        rows.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(target)
     else:
         rows.write.mode("append").parquet(target)
 
@@ -123,5 +123,5 @@ def ingest(requests: DataFrame, key: str, target: str, day_col: str | None = Non
     timestamp. Returns the table as read back.
     """
     batch = landed(requests, key)
-    land(not_landed(with_day(batch, day_col) if day_col else batch, key, target), key, target)
+    land(not_landed(with_day(batch, day_col) if day_col else batch, key, target), target)
     return requests.sparkSession.read.parquet(target).drop(DAY)

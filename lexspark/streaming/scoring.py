@@ -37,7 +37,7 @@ def scoring_batch(model: LinearModel, styles: list[dict], sink: str):
         # back), so they are kept instead of computed twice.
         fresh.persist()
         try:
-            land(service.score_requests(model, fresh, styles, unique_keys=True, keep=(DAY,)), "request_id", sink)
+            land(service.score_requests(model, fresh, styles, unique_keys=True, keep=(DAY,)), sink)
         finally:
             fresh.unpersist()
 

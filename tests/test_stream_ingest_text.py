@@ -115,3 +115,18 @@ def test_linear_text_classifier(spark):
     got = classify_text(texts, "text", linear_scorer(weights)).select("text_id", "prediction.*").orderBy("text_id").collect()
     share = lambda a, b: pytest.approx(1 / (1 + math.exp(b - a)))
     assert [tuple(r) for r in got] == [(1, "Joy", share(2.5, 2.0)), (2, "calm", share(2.0, 0.5)), (3, "Joy", share(0.5, 0)), (4, "Joy", share(0.5, 0))]
+
+
+def test_landing_computes_the_rows_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def word(i):
+        made.add(1)
+        return str(i)
+
+    rows = spark.range(40).select(F.col("id").alias("request_id"), word("id").alias("word"),
+                                  F.date_add(F.lit("2026-01-01"), (F.col("id") % 3).cast("int")).alias(requests.DAY))
+    requests.land(rows, f"{tmp_path}/landed")
+    assert made.value == 40
+    assert spark.read.parquet(f"{tmp_path}/landed").where("word = request_id").groupBy(requests.DAY).count().count() == 3

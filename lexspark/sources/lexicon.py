@@ -40,7 +40,7 @@ _ENTITY = r"&(?!(?:" + "|".join(XML_ENTITIES) + r");)([A-Za-z_][-A-Za-z0-9._:]*)
 # Marks element text made only of XML white space, which the parser would
 # otherwise read as null; removed again after parsing.
 _WS_MARK = "\ue000"
-_WS_ONLY = r"<([A-Za-z_][-\w.:]*)(\s[^>]*[^/>])?>([ \t\r\n]+)</\1\s*>"
+_WS_ONLY = r"<([A-Za-z_][-\w.:]*+)(\s[^>]*[^/>])?>([ \t\r\n]++)</\1\s*>"
 
 _XML_SCHEMA = """
 ent_seq string,
@@ -147,8 +147,9 @@ def _unmark(c):
 
 def parse_entries(texts: DataFrame) -> DataFrame:
     """Parse entry texts into nested rows of :data:`ENTRY_SCHEMA`."""
-    # The opening line may start with the end of a comment.
-    markup = F.regexp_replace(F.regexp_replace("raw", COMMENT, ""), r"^.*?-->(?=\s*<entry)", "")
+    # The opening line may start with the end of a comment. Most entries have no comment.
+    raw = F.col("raw")
+    markup = F.when(raw.contains("--"), F.regexp_replace(F.regexp_replace(raw, COMMENT, ""), r"^.*?-->(?=\s*<entry)", "")).otherwise(raw)
     prepared = F.regexp_replace(
         F.regexp_replace(markup, _ENTITY, "$1"), _WS_ONLY, "<$1$2>" + _WS_MARK + "$3</$1>")
     opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
